@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.staging import stage
 from ledgerflow.operators.upsert import SEQ, drop_refused_runs, keep_current
 from ledgerflow.schemas import (
+    FEED_SCHEMAS,
     ALL_HEADER_COLUMNS,
     ALL_LINE_COLUMNS,
     BRONZE,
@@ -170,3 +171,49 @@ class Current:
     @cached_property
     def lists(self) -> dict[str, DataFrame]:
         return _split_lists(current_code_lists(self.feeds.code_lists))
+
+
+def _staged_sql(feed: str) -> str:
+    """DuckDB/ANSI SQL of the staged feed: codes right-trimmed, over-long rows left out."""
+    from ledgerflow.schemas import STAGING
+
+    spec = STAGING[feed]
+    cols = FEED_SCHEMAS[feed].fieldNames()
+    sel = ", ".join(f"rtrim({c}) AS {c}" if c in spec.trim else c for c in cols)
+    ok = " AND ".join(
+        f"coalesce(length({'rtrim(' + c + ')' if c in spec.trim else c}), 0) <= {n}"
+        for c, n in spec.limits.items())
+    return f"SELECT {sel} FROM {feed} WHERE {ok}"
+
+
+def _bronze_sql(spec: BronzeSpec) -> str:
+    cols = ", ".join(spec.columns)
+    keys = ", ".join(spec.keys)
+    if spec.list_name is not None:
+        return (f"SELECT DISTINCT rtrim(code) AS code, name FROM code_lists "
+                f"WHERE list_name = '{spec.list_name}'")
+    if spec.feed not in ("doc_headers", "doc_lines", "partners", "item_master"):
+        return f"SELECT DISTINCT {cols} FROM {spec.feed}"
+    where = f"WHERE doc_kind = '{spec.kind}'" if spec.kind else ""
+    rows = f"SELECT DISTINCT {cols} FROM ({_staged_sql(spec.feed)}) s {where}"
+    if spec.policy == OVERWRITE:
+        order = "batch_id DESC"
+    elif spec.policy == NEWER:
+        order = "coalesce(update_date, TIMESTAMP '1900-01-01 00:00:00') DESC, batch_id"
+    else:
+        order = ("CASE WHEN fv IS NULL THEN batch_id <> fb ELSE update_date IS NULL END, "
+                 "update_date DESC, batch_id")
+    return (
+        f"WITH r AS ({rows}), f AS (SELECT *, "
+        f"first_value(update_date) OVER (PARTITION BY {keys} ORDER BY batch_id) AS fv, "
+        f"min(batch_id) OVER (PARTITION BY {keys}) AS fb FROM r) "
+        if spec.version else f"WITH f AS ({rows}) "
+    ) + (
+        f"SELECT {cols} FROM (SELECT *, row_number() OVER "
+        f"(PARTITION BY {keys} ORDER BY {order}) AS rn FROM f) t WHERE rn = 1"
+    )
+
+
+# Reference SQL (DuckDB, over the feeds registered as views) of every bronze
+# table after all runs are merged, used to cross-check the keyed fold.
+BRONZE_TABLE_SQL: dict[str, str] = {name: _bronze_sql(spec) for name, spec in BRONZE.items()}

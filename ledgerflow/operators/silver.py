@@ -293,3 +293,24 @@ def transfers(cur: Current, rules: Rules = DEFAULT_RULES, collapse: bool = True)
     spec = TRANSFER_COLUMNS if collapse else DOC_KEYS + TRANSFER_COLUMNS
     df = df.selectExpr(*[f"CAST({exprs[c]} AS {t}) AS {c}" for c, t in spec])
     return df.distinct() if collapse else df
+
+
+def _transfers_sql(collapse: bool) -> str:
+    from ledgerflow.operators.current import BRONZE_TABLE_SQL
+
+    keys = "" if collapse else "'transfer' AS doc_kind, h.doc_entry, l.line_num, "
+    return (
+        f"WITH h AS ({BRONZE_TABLE_SQL['transfers']}), l AS ({BRONZE_TABLE_SQL['transfer_lines']}), "
+        f"i AS ({BRONZE_TABLE_SQL['items']}), g AS ({BRONZE_TABLE_SQL['item_groups']}) "
+        f"SELECT {'DISTINCT' if collapse else ''} {keys}h.doc_num, "
+        "CASE WHEN g.group_name IN ('IA', 'OMNI') THEN g.group_name ELSE 'Others' END "
+        "AS item_bucket, l.item_code, l.description, l.warehouse AS to_warehouse, "
+        "l.from_warehouse, h.doc_date, l.quantity, l.stock_price AS item_cost "
+        "FROM h JOIN l ON h.doc_entry = l.doc_entry "
+        "LEFT JOIN i ON l.item_code = i.item_code LEFT JOIN g ON i.group_code = g.group_code"
+    )
+
+
+# Reference SQL (DuckDB) of the collapsed and per-line transfer tables.
+TRANSFERS_SQL = _transfers_sql(True)
+TRANSFER_LINES_SQL = _transfers_sql(False)

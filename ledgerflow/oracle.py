@@ -1,3 +1,10 @@
-"""Independent SQL statements of some job results, for cross-checking in DuckDB."""
+"""Reference SQL of job results, collected from beside each job's code."""
 
-ORACLE_SQL: dict[str, str] = {}
+from ledgerflow.operators.current import BRONZE_TABLE_SQL
+from ledgerflow.operators.silver import TRANSFER_LINES_SQL, TRANSFERS_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    **{f"merge_{name}": sql for name, sql in BRONZE_TABLE_SQL.items()},
+    "silver_transfers": TRANSFERS_SQL,
+    "transfer_lines": TRANSFER_LINES_SQL,
+}
