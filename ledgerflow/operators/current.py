@@ -27,6 +27,7 @@ from ledgerflow.schemas import (
     STRICT_KINDS,
     BronzeSpec,
 )
+from ledgerflow.sinks.checkpoints import materialize
 from ledgerflow.sources.feeds import Feeds
 
 CODE_LISTS = (
@@ -133,44 +134,56 @@ class Current:
     the filter reaches the scan.
     """
 
-    def __init__(self, feeds: Feeds, kinds: Sequence[str] | None = None):
+    def __init__(self, feeds: Feeds, kinds: Sequence[str] | None = None,
+                 reuse: bool = False):
         self.feeds = feeds
         self.kinds = kinds
+        self.reuse = reuse
+
+    def _keep(self, df: DataFrame, small: bool = False) -> DataFrame:
+        """Materialise a table that several joins of one job read (lookups always)."""
+        return materialize(df) if (small or self.reuse) else df
 
     @classmethod
-    def from_feeds(cls, feeds: Feeds, kinds: Sequence[str] | None = None) -> Current:
-        """Derive the current state lazily from the raw feeds of one extract folder."""
-        return cls(feeds, kinds)
+    def from_feeds(cls, feeds: Feeds, kinds: Sequence[str] | None = None,
+                   reuse: bool = False) -> Current:
+        """Derive the current state lazily from the raw feeds of one extract folder.
+
+        With ``reuse`` the document tables are materialised too, for jobs that
+        read them from several transforms.
+        """
+        return cls(feeds, kinds, reuse)
 
     @cached_property
     def headers(self) -> DataFrame:
         """All document kinds, keyed ``(doc_kind, doc_entry)``."""
-        return current_documents(stage(self.feeds.doc_headers, "doc_headers"), self.kinds)
+        return self._keep(
+            current_documents(stage(self.feeds.doc_headers, "doc_headers"), self.kinds))
 
     @cached_property
     def lines(self) -> DataFrame:
         """All document kinds, keyed ``(doc_kind, doc_entry, line_num)``."""
-        return current_lines(stage(self.feeds.doc_lines, "doc_lines"), self.kinds)
+        return self._keep(current_lines(stage(self.feeds.doc_lines, "doc_lines"), self.kinds))
 
     @cached_property
     def customers(self) -> DataFrame:
-        return bronze_table(self.feeds, BRONZE["customers"])
+        return self._keep(bronze_table(self.feeds, BRONZE["customers"]))
 
     @cached_property
     def items(self) -> DataFrame:
-        return bronze_table(self.feeds, BRONZE["items"])
+        return self._keep(bronze_table(self.feeds, BRONZE["items"]))
 
     @cached_property
     def item_groups(self) -> DataFrame:
-        return bronze_table(self.feeds, BRONZE["item_groups"])
+        return self._keep(bronze_table(self.feeds, BRONZE["item_groups"]))
 
     @cached_property
     def series(self) -> DataFrame:
-        return bronze_table(self.feeds, BRONZE["series"])
+        return self._keep(bronze_table(self.feeds, BRONZE["series"]))
 
     @cached_property
     def lists(self) -> dict[str, DataFrame]:
-        return _split_lists(current_code_lists(self.feeds.code_lists))
+        return _split_lists(self._keep(current_code_lists(self.feeds.code_lists)))
 
 
 def _staged_sql(feed: str) -> str:

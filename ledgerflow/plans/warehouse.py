@@ -20,6 +20,7 @@ from ledgerflow.operators.current import Current, bronze_table
 from ledgerflow.operators.staging import quarantine, stage
 from ledgerflow.rules import DEFAULT_RULES, Rules
 from ledgerflow.schemas import BRONZE
+from ledgerflow.sinks.checkpoints import materialize
 from ledgerflow.sources.feeds import Feeds
 from ledgerflow.sources.sheets import clean_profit_centers
 
@@ -32,13 +33,18 @@ class Warehouse:
     """Every derived table of one extract folder, built on demand."""
 
     def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES,
-                 until_batch: int | None = None):
+                 until_batch: int | None = None, reuse: bool = True):
         self.spark = spark
         self.root = root
         self.rules = rules
+        self.reuse = reuse
         self.feeds = Feeds(spark, root, until_batch)
         self._current: dict[tuple[str, ...] | None, Current] = {}
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Materialise a layer that later layers read more than once."""
+        return materialize(df) if self.reuse else df
+
     # staging -----------------------------------------------------------------
     def staged(self, feed: str) -> DataFrame:
         return stage(self.feeds[feed], feed)
@@ -71,19 +77,22 @@ class Warehouse:
 
     @cached_property
     def all_kinds(self) -> Current:
-        return self.current(SALES_KINDS + PURCHASE_KINDS + TRANSFER_KINDS)
+        kinds = SALES_KINDS + PURCHASE_KINDS + TRANSFER_KINDS
+        if kinds not in self._current:
+            self._current[kinds] = Current.from_feeds(self.feeds, kinds, reuse=self.reuse)
+        return self._current[kinds]
 
     @cached_property
     def sales_lines(self) -> DataFrame:
-        return silver.sales(self.all_kinds, self.rules, collapse=False)
+        return self._keep(silver.sales(self.all_kinds, self.rules, collapse=False))
 
     @cached_property
     def purchase_lines(self) -> DataFrame:
-        return silver.purchases(self.all_kinds, self.rules, collapse=False)
+        return self._keep(silver.purchases(self.all_kinds, self.rules, collapse=False))
 
     @cached_property
     def transfer_lines(self) -> DataFrame:
-        return silver.transfers(self.all_kinds, self.rules, collapse=False)
+        return self._keep(silver.transfers(self.all_kinds, self.rules, collapse=False))
 
     # gold --------------------------------------------------------------------
     @cached_property
@@ -108,7 +117,8 @@ class Warehouse:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return gold.dim_date(self.sales_lines, self.purchase_lines, self.transfer_lines)
+        return self._keep(gold.dim_date(self.sales_lines, self.purchase_lines,
+                                         self.transfer_lines))
 
     @cached_property
     def fact_sales(self) -> DataFrame:
@@ -133,7 +143,7 @@ class Warehouse:
 
     @cached_property
     def flow_by_segment(self) -> DataFrame:
-        return inventory.flow_by_segment(self.monthly_flow)
+        return self._keep(inventory.flow_by_segment(self.monthly_flow))
 
     @cached_property
     def rolling_balances(self) -> DataFrame:
