@@ -76,14 +76,15 @@ def one_batch(rows: DataFrame, keys: Sequence[str], scope: Sequence[str] = ()) -
     fixed-size) lookup then tells whether its batch is valid.
     """
     payload = [c for c in rows.columns if c not in keys and c not in scope]
-    row = F.struct(*[F.col(c) for c in payload])
-    per_key = rows.groupBy(*scope, *keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    row = "named_struct(" + ", ".join(f"'{c}', `{c}`" for c in payload) + ")"
+    per_key = rows.groupBy(*scope, *keys).agg(F.expr(f"min({row})").alias("_lo"),
+                                              F.expr(f"max({row})").alias("_hi"))
     bad = ~F.col("_lo").eqNullSafe(F.col("_hi"))
     for k in keys:
         bad = bad | F.col(k).isNull()
     refused = F.max(bad).over(Window.partitionBy(*scope))
     kept = per_key.withColumn("_refused", refused).filter(~F.col("_refused"))
-    return kept.select(*scope, *keys, *[F.col(f"_lo.{c}").alias(c) for c in payload])
+    return kept.selectExpr(*scope, *keys, *[f"_lo.`{c}` AS `{c}`" for c in payload])
 
 
 def current_code_lists(code_lists: DataFrame) -> DataFrame:

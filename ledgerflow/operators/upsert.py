@@ -17,9 +17,10 @@ aggregation instead of replaying runs one by one:
 
 The same rule applies whether the input is a whole history (a backfill), or
 a stored table plus one new run (the nightly upsert), because the stored
-rows are themselves the survivors of the earlier runs. ``max_by``/``min_by``
-over a struct are partially aggregated before the shuffle, so a hot key costs
-one row per map task, not one task holding all its rows.
+rows are themselves the survivors of the earlier runs. The survivor is the
+maximum of one struct (ordering fields first, then the row), partially
+aggregated before the shuffle, so a hot key costs one row per map task, not
+one task holding all its rows.
 """
 
 from __future__ import annotations
@@ -89,18 +90,20 @@ def keep_current(
     payload = [c for c in rows.columns if c not in keys]
     row = _row_sql(payload)
     seq_sql = f"CAST({q(seq)} AS BIGINT)"
-    aggs = [F.expr(f"max_by({row}, {_order_sql(policy, version, seq_sql)})").alias("_best")]
+    # max of (ordering, row): the ordering decides; equal orderings only tie copies
+    order = _order_sql(policy, version, seq_sql)
+    aggs = [F.expr(f"max(named_struct('o', {order}, 'r', {row}))").alias("_best")]
     may_be_strict = version is not None and policy in (NEWER_STRICT,) + (
         () if policy in POLICIES else (policy,))
     if may_be_strict:
-        aggs.append(F.expr(f"min_by({row}, {seq_sql})").alias("_first"))
+        aggs.append(F.expr(f"min(named_struct('s', {seq_sql}, 'r', {row}))").alias("_first"))
     grouped = rows.groupBy(*keys).agg(*aggs, *extra_aggs)
     extra = [c for c in grouped.columns if c not in keys and c not in ("_best", "_first")]
     if may_be_strict:
         pick = (f"CASE WHEN {_policy_sql(policy)} = '{NEWER_STRICT}' "
-                f"AND _first.{q(version)} IS NULL THEN _first ELSE _best END")
+                f"AND _first.r.{q(version)} IS NULL THEN _first.r ELSE _best.r END")
     else:
-        pick = "_best"
+        pick = "_best.r"
     kq = [q(k) for k in keys]
     eq = [q(c) for c in extra]
     return grouped.selectExpr(*kq, f"{pick} AS _row", *eq).selectExpr(
@@ -161,14 +164,19 @@ def refused_runs(
     """Runs that an upsert must refuse whole: a null key part, or one key with two different rows.
 
     Returns the distinct ``(*scope, seq)`` pairs. Identical rows are copies and
-    do not count. The check is one aggregation comparing the smallest and the
-    greatest row of each key within a run.
+    do not count.
     """
-    payload = F.expr(_row_sql(rows.columns))
+    cols = ", ".join(q(c) for c in rows.columns)
     group = list(dict.fromkeys([*scope, seq, *keys]))
-    per_key = rows.groupBy(*group).agg(F.min(payload).alias("_lo"), F.max(payload).alias("_hi"))
+    # two independent 64- and 32-bit row hashes: a key holds two different rows
+    # when either differs between its smallest and greatest row (one hash
+    # aggregation on primitives, merged before the shuffle)
+    per_key = rows.groupBy(*group).agg(
+        F.expr(f"min(xxhash64({cols}))").alias("_lo1"), F.expr(f"max(xxhash64({cols}))").alias("_hi1"),
+        F.expr(f"min(hash({cols}))").alias("_lo2"), F.expr(f"max(hash({cols}))").alias("_hi2"),
+    )
     null_key = " OR ".join(f"{q(k)} IS NULL" for k in keys)
-    bad = per_key.filter(f"{null_key} OR NOT (_lo <=> _hi)")
+    bad = per_key.filter(f"{null_key} OR _lo1 <> _hi1 OR _lo2 <> _hi2")
     return bad.select(*scope, seq).distinct()
 
 

@@ -424,13 +424,22 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return loads.refresh_warehouse(spark, root, store_root)
 
 
+def feed_pattern(root: str, feed: str) -> str:
+    """A glob matching a feed's files, as a file stream source expects.
+
+    It matches ``<feed>.parquet`` whether that is one file or a folder of
+    files, and the same pattern picks up new files landing under it.
+    """
+    return f"{root.rstrip('/')}/{feed}.parque[t]"
+
+
 def stream_document_upserts(spark: SparkSession, root: str) -> DataFrame:
     """Current headers of every kind, kept by a stream over the header runs."""
     from ledgerflow.sinks.store import default_root
     from ledgerflow.streaming import upserts
 
-    return upserts.stream_document_upserts(
-        spark, f"{root.rstrip('/')}/doc_headers.parquet", default_root(spark))
+    return upserts.stream_document_upserts(spark, feed_pattern(root, "doc_headers"),
+                                           default_root(spark))
 
 
 def stream_line_upserts(spark: SparkSession, root: str) -> DataFrame:
@@ -438,8 +447,8 @@ def stream_line_upserts(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.sinks.store import default_root
     from ledgerflow.streaming import upserts
 
-    return upserts.stream_line_upserts(
-        spark, f"{root.rstrip('/')}/doc_lines.parquet", default_root(spark))
+    return upserts.stream_line_upserts(spark, feed_pattern(root, "doc_lines"),
+                                       default_root(spark))
 
 
 def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -447,7 +456,8 @@ def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.sinks.store import default_root
     from ledgerflow.streaming import daily_sales
 
-    return daily_sales.stream_daily_sales(spark, root, default_root(spark))
+    return daily_sales.stream_daily_sales(spark, root, default_root(spark),
+                                          source=feed_pattern(root, "doc_headers"))
 
 
 def create_warehouse_layers(spark: SparkSession, root: str) -> DataFrame:

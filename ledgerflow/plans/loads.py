@@ -217,7 +217,7 @@ def refresh_warehouse(spark: SparkSession, source_root: str, store_root: str,
     now = now or dt.datetime.now()
     store = TableStore(spark, store_root)
     control = Control(store)
-    w = Warehouse(spark, source_root)
+    w = Warehouse(spark, source_root, reuse=False)
     cur = current_from_store(store)
     w._current = {k: cur for k in (None, ("invoice", "credit_note"),
                                      ("ap_invoice", "ap_credit", "receipt"), ("transfer",),

@@ -65,8 +65,10 @@ def extract_files(spark: SparkSession, path: str, feed: str, fmt: str = "parquet
 def land(df: DataFrame, landing_root: str, feed: str, partition_by: str | None = "batch_id") -> str:
     """Write an extract to ``<landing_root>/<feed>``, partitioned by run when it has one."""
     path = f"{landing_root.rstrip('/')}/{feed}"
-    writer = df.write.mode("overwrite")
     if partition_by and partition_by in df.columns:
-        writer = writer.partitionBy(partition_by)
+        # one task per run folder, so each run lands as few files, not one per input task
+        writer = df.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by)
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(path)
     return path

@@ -39,14 +39,19 @@ def daily_sales(sales_lines: DataFrame) -> DataFrame:
 
 
 def stream_daily_sales(spark: SparkSession, source_root: str, store_root: str,
-                       files_per_trigger: int | None = None) -> DataFrame:
-    """Run the daily sales stream over the feeds landing at ``source_root`` until caught up."""
+                       files_per_trigger: int | None = None,
+                       source: str | None = None) -> DataFrame:
+    """Run the daily sales stream over the feeds landing at ``source_root`` until caught up.
+
+    ``source`` is the path or glob of the header files that trigger revisions
+    (default: the header feed of ``source_root``).
+    """
     store = TableStore(spark, store_root)
     control = Control(store)
     reader = spark.readStream.schema(FEED_SCHEMAS["doc_headers"])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(f"{source_root.rstrip('/')}/doc_headers.parquet")
+    stream = reader.parquet(source or f"{source_root.rstrip('/')}/doc_headers.parquet")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         start = dt.datetime.now()
