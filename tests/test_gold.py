@@ -3,6 +3,7 @@
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.plans import jobs
 from ledgerflow.plans.warehouse import Warehouse
@@ -74,8 +75,7 @@ def test_reports_add_up_to_the_fact(spark, data_dir, wh):
 def test_sketches_within_bounds(spark, data_dir, wh):
     root = f"{data_dir}/sf0.001"
     exact = {r["month_start"]: r["n"] for r in wh.fact_sales.groupBy("month_start").agg(
-        {"card_code": "count_distinct"}).withColumnRenamed("count(DISTINCT card_code)",
-                                                           "n").collect()}
+        F.count_distinct("card_code").alias("n")).collect()}
     approx = {r["month_start"]: r["buying_customers"]
               for r in jobs.approx_buying_customers_by_month(spark, root).collect()}
     assert set(exact) == set(approx)
