@@ -147,3 +147,20 @@ def duplicate_doc_numbers(headers: DataFrame) -> DataFrame:
         F.min("doc_entry").alias("min_doc_entry"),
     ).filter(F.col("n_documents") >= 2)
     return cast_all(df, DUPLICATE_NUMS)
+
+
+def _late_sql() -> str:
+    from ledgerflow.operators.staging import staged_sql
+
+    return (
+        f"WITH h AS ({staged_sql('doc_headers')}), f AS (SELECT doc_kind, doc_entry, "
+        "min(batch_id) AS first_batch_id, arg_min_null(doc_date, batch_id) AS doc_date, "
+        "arg_min_null(extracted_at, batch_id) AS extracted_at FROM h GROUP BY doc_kind, doc_entry) "
+        "SELECT doc_kind, doc_entry, doc_date, first_batch_id, "
+        "CAST(date_diff('day', doc_date, CAST(extracted_at AS DATE)) AS INTEGER) AS days_late "
+        "FROM f WHERE date_diff('day', doc_date, CAST(extracted_at AS DATE)) > 7"
+    )
+
+
+# Reference SQL (DuckDB) of the late-arrival audit with max_days = 7.
+LATE_ARRIVALS_SQL = _late_sql()

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.staging import stage
+from ledgerflow.operators.staging import stage, staged_sql
 from ledgerflow.operators.upsert import SEQ, drop_refused_runs, keep_current
 from ledgerflow.schemas import (
     FEED_SCHEMAS,
@@ -187,19 +187,6 @@ class Current:
         return _split_lists(self._keep(current_code_lists(self.feeds.code_lists)))
 
 
-def _staged_sql(feed: str) -> str:
-    """DuckDB/ANSI SQL of the staged feed: codes right-trimmed, over-long rows left out."""
-    from ledgerflow.schemas import STAGING
-
-    spec = STAGING[feed]
-    cols = FEED_SCHEMAS[feed].fieldNames()
-    sel = ", ".join(f"rtrim({c}) AS {c}" if c in spec.trim else c for c in cols)
-    ok = " AND ".join(
-        f"coalesce(length({'rtrim(' + c + ')' if c in spec.trim else c}), 0) <= {n}"
-        for c, n in spec.limits.items())
-    return f"SELECT {sel} FROM {feed} WHERE {ok}"
-
-
 def _bronze_sql(spec: BronzeSpec) -> str:
     cols = ", ".join(spec.columns)
     keys = ", ".join(spec.keys)
@@ -209,7 +196,7 @@ def _bronze_sql(spec: BronzeSpec) -> str:
     if spec.feed not in ("doc_headers", "doc_lines", "partners", "item_master"):
         return f"SELECT DISTINCT {cols} FROM {spec.feed}"
     where = f"WHERE doc_kind = '{spec.kind}'" if spec.kind else ""
-    rows = f"SELECT DISTINCT {cols} FROM ({_staged_sql(spec.feed)}) s {where}"
+    rows = f"SELECT DISTINCT {cols} FROM ({staged_sql(spec.feed)}) s {where}"
     if spec.policy == OVERWRITE:
         order = "batch_id DESC"
     elif spec.policy == NEWER:

@@ -175,3 +175,26 @@ def fact_transfers(transfer_lines: DataFrame) -> DataFrame:
         F.round(F.col("quantity") * F.col("item_cost"), 6).alias("value"),
     )
     return cast_all(df, FACT_TRANSFERS)
+
+
+# Reference SQL (DuckDB) of the two spreadsheet-and-lookup dimensions.
+DIM_WAREHOUSE_SQL = (
+    "SELECT w.warehouse, coalesce(nullif(trim(w.warehouse_name), ''), '<BLANK>') AS "
+    "warehouse_name, w.location_code, coalesce(nullif(trim(l.location_name), ''), '<BLANK>') "
+    "AS location_name FROM warehouses w LEFT JOIN locations l "
+    "ON w.location_code = l.location_code"
+)
+
+
+def _dim_profit_center_sql() -> str:
+    from ledgerflow.sources.sheets import PROFIT_CENTER_SHEET_SQL
+
+    return (
+        f"WITH s AS ({PROFIT_CENTER_SHEET_SQL}) SELECT warehouse, center_code, center_name FROM "
+        "(SELECT *, row_number() OVER (PARTITION BY warehouse ORDER BY center_code, "
+        "center_name NULLS LAST) AS rn FROM s WHERE center_code IS NOT NULL "
+        "AND warehouse IN (SELECT warehouse FROM warehouses)) t WHERE rn = 1"
+    )
+
+
+DIM_PROFIT_CENTER_SQL = _dim_profit_center_sql()

@@ -314,3 +314,37 @@ def _transfers_sql(collapse: bool) -> str:
 # Reference SQL (DuckDB) of the collapsed and per-line transfer tables.
 TRANSFERS_SQL = _transfers_sql(True)
 TRANSFER_LINES_SQL = _transfers_sql(False)
+
+
+def _purchases_sql(collapse: bool) -> str:
+    from ledgerflow.operators.current import BRONZE_TABLE_SQL
+
+    def branch(kind: str, header: str, lines: str, sign: int, open_only: bool) -> str:
+        s = "-" if sign < 0 else ""
+        net = ("round(round(l.list_price * (1 - l.discount_pct * 0.01), 2) * l.quantity, 2)")
+        cols = (f"h.doc_num, CASE WHEN g.group_name IN ('IA', 'OMNI') THEN g.group_name "
+                "ELSE 'Others' END AS item_bucket, l.item_code, l.description, l.warehouse, "
+                f"h.doc_date, {s}l.quantity AS quantity, {s}l.discount_pct AS discount_pct, "
+                f"{s}l.list_price AS item_cost, {s}l.line_total AS line_total, h.series, "
+                f"n.series_name, {s}round(l.list_price * l.quantity, 2) AS gross_amount")
+        where = ("h.canceled = 'N' AND n.series_name <> 'HO' AND l.item_code <> 'NULL'"
+                 + (" AND h.doc_status = 'O'" if open_only else ""))
+        frm = (f"FROM ({BRONZE_TABLE_SQL[header]}) h JOIN ({BRONZE_TABLE_SQL[lines]}) l "
+               "ON h.doc_entry = l.doc_entry "
+               f"LEFT JOIN ({BRONZE_TABLE_SQL['items']}) i ON l.item_code = i.item_code "
+               f"LEFT JOIN ({BRONZE_TABLE_SQL['item_groups']}) g ON i.group_code = g.group_code "
+               f"JOIN ({BRONZE_TABLE_SQL['series']}) n ON h.series = n.series WHERE {where}")
+        if collapse:
+            return (f"SELECT {cols}, {s}sum({net}) AS net_amount {frm} GROUP BY ALL")
+        return f"SELECT '{kind}' AS doc_kind, h.doc_entry, l.line_num, {cols}, {s}{net} AS net_amount {frm}"
+
+    return " UNION ALL ".join([
+        branch("ap_invoice", "ap_invoices", "ap_invoice_lines", 1, False),
+        branch("ap_credit", "ap_credits", "ap_credit_lines", -1, False),
+        branch("receipt", "receipts", "receipt_lines", 1, True),
+    ])
+
+
+# Reference SQL (DuckDB) of the collapsed and per-line purchase tables.
+PURCHASES_SQL = _purchases_sql(True)
+PURCHASE_LINES_SQL = _purchases_sql(False)

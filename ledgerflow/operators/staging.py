@@ -79,3 +79,19 @@ def quarantine(raw: DataFrame, feed: str, source_table: str | None = None) -> Da
 def split_rejects(raw: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
     """``(staged, quarantined)`` for one feed."""
     return stage(raw, feed), quarantine(raw, feed)
+
+
+def staged_sql(feed: str) -> str:
+    """DuckDB/ANSI SQL of the staged feed: codes right-trimmed, over-long rows left out."""
+    spec = STAGING[feed]
+    cols = FEED_SCHEMAS[feed].fieldNames()
+    sel = ", ".join(f"rtrim({c}) AS {c}" if c in spec.trim else c for c in cols)
+    ok = " AND ".join(
+        f"coalesce(length({'rtrim(' + c + ')' if c in spec.trim else c}), 0) <= {n}"
+        for c, n in spec.limits.items())
+    return f"SELECT {sel} FROM {feed} WHERE {ok}"
+
+
+# Reference SQL (DuckDB) of two staged feeds.
+STAGED_PARTNERS_SQL = staged_sql("partners")
+STAGED_ITEM_MASTER_SQL = staged_sql("item_master")

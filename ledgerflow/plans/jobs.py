@@ -240,7 +240,7 @@ def dim_item(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """Month calendar over all posting dates."""
-    return Warehouse(spark, root).dim_date
+    return Warehouse(spark, root, reuse=True).dim_date
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -260,37 +260,37 @@ def fact_transfers(spark: SparkSession, root: str) -> DataFrame:
 
 def inventory_flow(spark: SparkSession, root: str) -> DataFrame:
     """Signed stock-value ledger."""
-    return Warehouse(spark, root).inventory_flow
+    return Warehouse(spark, root, reuse=True).inventory_flow
 
 
 def monthly_inventory_flow(spark: SparkSession, root: str) -> DataFrame:
     """Monthly stock flows per warehouse and item bucket."""
-    return Warehouse(spark, root).monthly_flow
+    return Warehouse(spark, root, reuse=True).monthly_flow
 
 
 def flow_by_segment(spark: SparkSession, root: str) -> DataFrame:
     """Monthly stock flows per warehouse and segment."""
-    return Warehouse(spark, root).flow_by_segment
+    return Warehouse(spark, root, reuse=True).flow_by_segment
 
 
 def rolling_balances(spark: SparkSession, root: str) -> DataFrame:
     """Rolling stock value per warehouse, segment and month."""
-    return Warehouse(spark, root).rolling_balances
+    return Warehouse(spark, root, reuse=True).rolling_balances
 
 
 def opening_balances(spark: SparkSession, root: str) -> DataFrame:
     """Beginning stock value per warehouse, segment and month."""
-    return Warehouse(spark, root).opening_balances
+    return Warehouse(spark, root, reuse=True).opening_balances
 
 
 def inventory_statement(spark: SparkSession, root: str) -> DataFrame:
     """Monthly inventory statement with balances and labels."""
-    return Warehouse(spark, root).inventory_statement
+    return Warehouse(spark, root, reuse=True).inventory_statement
 
 
 def inventory_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Rolling balances reconciled with the ledger per warehouse and segment."""
-    return Warehouse(spark, root).inventory_reconciliation
+    return Warehouse(spark, root, reuse=True).inventory_reconciliation
 
 
 # -- reports --------------------------------------------------------------------------------
@@ -324,13 +324,13 @@ def profitability_by_group(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_trend_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly net sales and change."""
-    w = Warehouse(spark, root)
+    w = Warehouse(spark, root, reuse=True)
     return reports.sales_trend_monthly(w.fact_sales, w.dim_date)
 
 
 def sales_trend_yearly(spark: SparkSession, root: str) -> DataFrame:
     """Yearly net sales and change."""
-    w = Warehouse(spark, root)
+    w = Warehouse(spark, root, reuse=True)
     return reports.sales_trend_yearly(w.fact_sales, w.dim_date)
 
 
@@ -346,7 +346,7 @@ def sales_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def item_movement_summary(spark: SparkSession, root: str) -> DataFrame:
     """Bought, sold and transferred quantities and values per item."""
-    w = Warehouse(spark, root)
+    w = Warehouse(spark, root, reuse=True)
     return reports.item_movement(w.fact_sales, w.fact_purchases, w.fact_transfers)
 
 

@@ -30,10 +30,16 @@ TRANSFER_KINDS = ("transfer",)
 
 
 class Warehouse:
-    """Every derived table of one extract folder, built on demand."""
+    """Every derived table of one extract folder, built on demand.
+
+    With ``reuse`` the layers that later layers read more than once (current
+    documents of every kind, the three line tables, the calendar, the
+    segment flows) are written once to the checkpoint folder; jobs spanning
+    the inventory chain use it, single reports do not need it.
+    """
 
     def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES,
-                 until_batch: int | None = None, reuse: bool = True):
+                 until_batch: int | None = None, reuse: bool = False):
         self.spark = spark
         self.root = root
         self.rules = rules
@@ -82,17 +88,23 @@ class Warehouse:
             self._current[kinds] = Current.from_feeds(self.feeds, kinds, reuse=self.reuse)
         return self._current[kinds]
 
+    def _docs(self, kinds: tuple[str, ...]) -> Current:
+        """The shared all-kinds state when layers are reused, else only ``kinds``."""
+        return self.all_kinds if self.reuse else self.current(kinds)
+
     @cached_property
     def sales_lines(self) -> DataFrame:
-        return self._keep(silver.sales(self.all_kinds, self.rules, collapse=False))
+        return self._keep(silver.sales(self._docs(SALES_KINDS), self.rules, collapse=False))
 
     @cached_property
     def purchase_lines(self) -> DataFrame:
-        return self._keep(silver.purchases(self.all_kinds, self.rules, collapse=False))
+        return self._keep(silver.purchases(self._docs(PURCHASE_KINDS), self.rules,
+                                           collapse=False))
 
     @cached_property
     def transfer_lines(self) -> DataFrame:
-        return self._keep(silver.transfers(self.all_kinds, self.rules, collapse=False))
+        return self._keep(silver.transfers(self._docs(TRANSFER_KINDS), self.rules,
+                                           collapse=False))
 
     # gold --------------------------------------------------------------------
     @cached_property

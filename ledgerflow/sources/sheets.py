@@ -36,3 +36,12 @@ def read_profit_center_sheet(spark: SparkSession, path: str, fmt: str = "csv") -
     else:
         raw = spark.read.schema(schema).format(fmt).load(path)
     return clean_profit_centers(raw)
+
+
+# Reference SQL (DuckDB) of the cleaned sheet.
+PROFIT_CENTER_SHEET_SQL = (
+    "SELECT * FROM (SELECT "
+    + ", ".join(
+        f"nullif(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '') AS {c}" for c in COLUMNS)
+    + " FROM profit_centers) s WHERE coalesce(center_code, center_name, warehouse) IS NOT NULL"
+)
