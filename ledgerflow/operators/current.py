@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.staging import stage, staged_sql
-from ledgerflow.operators.upsert import SEQ, drop_refused_runs, keep_current
+from ledgerflow.operators.upsert import SEQ, fold_history
 from ledgerflow.schemas import (
     FEED_SCHEMAS,
     ALL_HEADER_COLUMNS,
@@ -51,9 +51,8 @@ def current_documents(staged_headers: DataFrame, kinds: Sequence[str] | None = N
     if kinds is not None:
         rows = rows.filter(F.col("doc_kind").isin(list(kinds)))
     rows = rows.select(*ALL_HEADER_COLUMNS)
-    keys = ("doc_kind", "doc_entry")
-    rows = drop_refused_runs(rows, keys, scope=("doc_kind",))
-    return keep_current(rows, keys, header_policy(), version="update_date")
+    return fold_history(rows, ("doc_kind", "doc_entry"), header_policy(), "update_date",
+                        scope=("doc_kind",))
 
 
 def current_lines(staged_lines: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
@@ -62,9 +61,8 @@ def current_lines(staged_lines: DataFrame, kinds: Sequence[str] | None = None) -
     if kinds is not None:
         rows = rows.filter(F.col("doc_kind").isin(list(kinds)))
     rows = rows.select(*ALL_LINE_COLUMNS)
-    keys = ("doc_kind", "doc_entry", "line_num")
-    rows = drop_refused_runs(rows, keys, scope=("doc_kind",))
-    return keep_current(rows, keys, OVERWRITE)
+    return fold_history(rows, ("doc_kind", "doc_entry", "line_num"), OVERWRITE,
+                        scope=("doc_kind",))
 
 
 def one_batch(rows: DataFrame, keys: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
@@ -116,8 +114,7 @@ def bronze_table(feeds: Feeds, spec: BronzeSpec, staged: DataFrame | None = None
     rows = bronze_rows(feeds, spec, staged)
     if SEQ not in spec.columns:
         return one_batch(rows, spec.keys).select(*spec.columns)
-    rows = drop_refused_runs(rows, spec.keys)
-    return keep_current(rows, spec.keys, spec.policy, spec.version).select(*spec.columns)
+    return fold_history(rows, spec.keys, spec.policy, spec.version).select(*spec.columns)
 
 
 def _split_lists(all_lists: DataFrame) -> dict[str, DataFrame]:

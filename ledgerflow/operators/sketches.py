@@ -44,10 +44,10 @@ def approx_value_quantiles(fact: DataFrame, accuracy: int = 10_000) -> DataFrame
 def frequent_items(fact: DataFrame, min_share: float = 0.015) -> DataFrame:
     """Items on at least ``min_share`` of all sales lines, with their share.
 
-    The total is a scalar subquery, so no window collects all groups into
-    one partition.
+    The total is a scalar subquery over the per-item counts (the same
+    exchange, reused), so no window collects all groups into one partition.
     """
-    total = fact.select(F.count(F.lit(1))).scalar()
     counts = fact.groupBy("item_code").agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.select(F.sum("_n")).scalar()
     df = counts.withColumn("share", F.col("_n") / total).filter(F.col("share") >= min_share)
     return cast_all(df, FREQUENT)

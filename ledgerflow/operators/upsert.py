@@ -257,3 +257,37 @@ def delivery_history(
         stored_v.alias("stored_version"),
     )
     return out
+
+
+def fold_history(
+    rows: DataFrame,
+    keys: Sequence[str],
+    policy: str,
+    version: str | None = None,
+    scope: Sequence[str] = (),
+    seq: str = SEQ,
+) -> DataFrame:
+    """Merge a whole history of runs, leaving out the runs a merge must refuse.
+
+    One aggregation per key and run collapses copies and, in the same pass,
+    keeps two row-hash ranges that reveal a key with two different rows. The
+    refused runs (at most one row per run) are broadcast and anti-joined, and
+    the surviving per-run rows are folded per key. The per-run aggregate
+    feeds both branches, so the feed is scanned once.
+    """
+    payload = [c for c in rows.columns if c not in keys and c != seq]
+    cols = ", ".join(q(c) for c in rows.columns)
+    per_run = rows.groupBy(*keys, seq).agg(
+        F.expr(f"max({_row_sql(payload)})").alias("_r"),
+        F.expr(f"min(xxhash64({cols}))").alias("_lo1"),
+        F.expr(f"max(xxhash64({cols}))").alias("_hi1"),
+        F.expr(f"min(hash({cols}))").alias("_lo2"),
+        F.expr(f"max(hash({cols}))").alias("_hi2"),
+    )
+    null_key = " OR ".join(f"{q(k)} IS NULL" for k in keys)
+    refused = per_run.filter(f"{null_key} OR _lo1 <> _hi1 OR _lo2 <> _hi2").select(
+        *scope, seq).distinct()
+    kept = per_run.join(F.broadcast(refused), on=[*scope, seq], how="left_anti")
+    kept = kept.selectExpr(*[q(k) for k in keys], q(seq),
+                           *[f"_r.{q(c)} AS {q(c)}" for c in payload])
+    return keep_current(kept.select(*rows.columns), keys, policy, version, seq)

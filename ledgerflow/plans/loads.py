@@ -63,9 +63,29 @@ def _history_counts(target: DataFrame, pending: DataFrame, spec: BronzeSpec) ->
 def merge_table(spark: SparkSession, feeds: Feeds, store: TableStore, control: Control,
                 spec: BronzeSpec, staged: DataFrame | None, now: dt.datetime,
                 until_batch: int | None = None) -> None:
-    """Merge the pending runs of one bronze table, then save its checkpoint and log."""
-    name = f"bronze.{spec.name}"
+    """Merge the pending runs of one bronze table, then save its checkpoint and log.
+
+    Any failure is logged as a failed run with 0 rows and an error row, then
+    raised; the table and its mark only change by the final commit, so a
+    failure before it leaves both as they were.
+    """
     start = dt.datetime.now()
+    try:
+        _merge_table(spark, feeds, store, control, spec, staged, now, until_batch, start)
+    except MergeRefused:
+        raise
+    except Exception as exc:
+        msg = str(exc)[:2000]
+        control.log_runs(f"merge_{spec.name}", spec.name, start, dt.datetime.now(),
+                         row_count=0, status="failed", error=msg)
+        control.log_error(spec.feed, f"bronze.{spec.name}", msg)
+        raise
+
+
+def _merge_table(spark: SparkSession, feeds: Feeds, store: TableStore, control: Control,
+                 spec: BronzeSpec, staged: DataFrame | None, now: dt.datetime,
+                 until_batch: int | None, start: dt.datetime) -> None:
+    name = f"bronze.{spec.name}"
     current = store.versions().get(name)
     target = store.read(name, bronze_schema(spec))
     rows = bronze_rows(feeds, spec, staged)
