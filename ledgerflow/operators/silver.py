@@ -348,3 +348,86 @@ def _purchases_sql(collapse: bool) -> str:
 # Reference SQL (DuckDB) of the collapsed and per-line purchase tables.
 PURCHASES_SQL = _purchases_sql(True)
 PURCHASE_LINES_SQL = _purchases_sql(False)
+
+
+def _sales_sql(collapse: bool) -> str:
+    from ledgerflow.operators.current import BRONZE_TABLE_SQL as B
+
+    excluded = _sql_list(DEFAULT_RULES.excluded_doc_nums)
+    hdr = "doc_entry, doc_num, doc_date, card_code, card_name, doc_total, canceled, doc_type, series"
+    ln = "doc_entry, line_num, item_code, description, quantity, stock_price, warehouse, " \
+         "line_total, gross_profit, price"
+    lists = {"ic": "item_classes", "cat": "item_categories", "sub1": "item_subcategories",
+             "sub2": "item_subcategories2", "sup": "item_suppliers"}
+    codes = {"ic": "class_code", "cat": "category_code", "sub1": "subcategory_code",
+             "sub2": "subcategory2_code", "sup": "supplier_code"}
+    ctes = [
+        f"h AS (SELECT 'invoice' AS doc_kind, {hdr} FROM ({B['invoices']}) x UNION ALL "
+        f"SELECT 'credit_note', {hdr} FROM ({B['credit_notes']}) y)",
+        f"l AS (SELECT 'invoice' AS doc_kind, {ln} FROM ({B['invoice_lines']}) x UNION ALL "
+        f"SELECT 'credit_note', {ln} FROM ({B['credit_note_lines']}) y)",
+        f"c AS ({B['customers']})", f"i AS ({B['items']})", f"g AS ({B['item_groups']})",
+        f"n AS ({B['series']})", f"ag AS ({B['agents']})", f"sc AS ({B['sales_classes']})",
+        *[f"{a} AS ({B[t]})" for a, t in lists.items()],
+    ]
+    base = (
+        "SELECT h.doc_kind, h.doc_entry, l.line_num, h.doc_num, g.group_code AS g_code, "
+        "g.group_name AS g_name, h.doc_date, h.card_code, h.card_name, h.doc_total, "
+        "c.balance, l.item_code, l.description, l.line_total, l.gross_profit, "
+        "l.stock_price AS item_cost, l.price AS sale_price, l.quantity, ag.code AS a_code, "
+        "ag.name AS a_name, sc.code AS s_code, sc.name AS s_name, n.series, n.series_name, "
+        "c.card_type, l.warehouse, h.doc_type, "
+        + ", ".join(f"{a}.name AS {a}_name" for a in lists)
+        + " FROM h JOIN c ON h.card_code = c.card_code LEFT JOIN n ON h.series = n.series "
+        "LEFT JOIN l ON h.doc_kind = l.doc_kind AND h.doc_entry = l.doc_entry "
+        "LEFT JOIN i ON l.item_code = i.item_code LEFT JOIN g ON i.group_code = g.group_code "
+        "LEFT JOIN ag ON c.agent_code = ag.code LEFT JOIN sc ON c.sales_class_code = sc.code "
+        + " ".join(f"LEFT JOIN {a} ON i.{codes[a]} = {a}.code" for a in lists)
+        + " WHERE h.canceled = 'N' AND h.doc_num IS NOT NULL AND "
+        f"(TRY_CAST(h.doc_num AS BIGINT) IS NULL OR TRY_CAST(h.doc_num AS BIGINT) NOT IN ({excluded}))"
+    )
+    if collapse:
+        group = ("doc_kind, doc_num, g_code, g_name, doc_date, card_code, card_name, doc_total, "
+                 "balance, item_code, description, line_total, gross_profit, item_cost, "
+                 "sale_price, quantity, a_code, a_name, s_code, s_name, series, series_name, "
+                 "card_type, warehouse, doc_type, " + ", ".join(f"{a}_name" for a in lists))
+        src = f"SELECT {group}, sum(line_total) AS net_sales FROM b GROUP BY {group}"
+    else:
+        src = "SELECT *, line_total AS net_sales FROM b"
+
+    def neg(x: str) -> str:
+        return f"CASE WHEN doc_kind = 'credit_note' THEN -({x}) ELSE {x} END"
+
+    # gross-profit percent in scaled integers (cents, 6 decimals), half away from zero
+    a = "(CAST(gross_profit * 100 AS HUGEINT) * 100000000)"
+    d = "CAST(net_sales * 100 AS HUGEINT)"
+    gp = (f"CASE WHEN net_sales = 0 THEN 0 ELSE CAST(sign({a}) * sign({d}) * "
+          f"((2 * abs({a}) + abs({d})) // (2 * abs({d}))) AS DECIMAL(38,0)) * 0.000001 END")
+    out = (
+        ("doc_kind, doc_entry, line_num, " if not collapse else "")
+        + "CASE WHEN doc_kind = 'credit_note' THEN 'Credit' ELSE 'Invoice' END AS tr_type, "
+        "doc_num, CASE WHEN doc_kind = 'credit_note' THEN 'CN ' ELSE 'IN ' END || doc_num "
+        "AS doc_label, CASE WHEN g_name IN ('IA', 'OMNI') THEN g_name ELSE 'Others' END "
+        "AS item_bucket, coalesce(g_name, '<BLANK>') AS group_name, "
+        "coalesce(CAST(g_code AS VARCHAR), '0') AS group_code, doc_date, card_code, doc_type, "
+        f"card_name, {neg('balance')} AS customer_balance, coalesce(item_code, '<BLANK>') AS "
+        "item_code, coalesce(description, '<BLANK>') AS description, doc_total, "
+        f"{neg('line_total')} AS line_total, {neg('net_sales')} AS net_sales, "
+        f"{neg('gross_profit')} AS gross_profit, {neg(gp)} AS gp_percent, "
+        f"{neg('item_cost')} AS item_cost, {neg('sale_price')} AS sale_price, "
+        f"{neg('quantity')} AS quantity, "
+        f"{neg('CAST(item_cost * quantity AS DECIMAL(18,6))')} AS sales_at_cost, "
+        "coalesce(a_code, '<BLANK>') AS agent_code, coalesce(a_name, 'Branch') AS agent, "
+        "coalesce(s_code, '<BLANK>') AS sales_class_code, coalesce(s_name, 'Branch') AS "
+        "sales_class, warehouse, series, series_name, card_type, "
+        + ", ".join(f"coalesce({a}_name, '<BLANK>') AS {o}" for a, o in zip(
+            lists, ("item_class", "item_category", "item_subcategory", "item_subcategory2",
+                    "item_supplier")))
+    )
+    return (f"WITH {', '.join(ctes)}, b AS ({base}) "
+            f"SELECT {'DISTINCT ' if collapse else ''}{out} FROM ({src}) s")
+
+
+# Reference SQL (DuckDB) of the collapsed and per-line sales tables.
+SALES_SQL = _sales_sql(True)
+SALES_LINES_SQL = _sales_sql(False)

@@ -6,6 +6,8 @@ from ledgerflow.operators.gold import DIM_PROFIT_CENTER_SQL, DIM_WAREHOUSE_SQL
 from ledgerflow.operators.silver import (
     PURCHASE_LINES_SQL,
     PURCHASES_SQL,
+    SALES_LINES_SQL,
+    SALES_SQL,
     TRANSFER_LINES_SQL,
     TRANSFERS_SQL,
 )
@@ -14,6 +16,8 @@ from ledgerflow.sources.sheets import PROFIT_CENTER_SHEET_SQL
 
 ORACLE_SQL: dict[str, str] = {
     **{f"merge_{name}": sql for name, sql in BRONZE_TABLE_SQL.items()},
+    "silver_sales": SALES_SQL,
+    "sales_lines": SALES_LINES_SQL,
     "silver_transfers": TRANSFERS_SQL,
     "transfer_lines": TRANSFER_LINES_SQL,
     "silver_purchases": PURCHASES_SQL,
