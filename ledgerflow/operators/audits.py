@@ -162,5 +162,5 @@ def _late_sql() -> str:
     )
 
 
-# Reference SQL (DuckDB) of the late-arrival audit with max_days = 7.
+# Cross-check SQL (DuckDB) of the late-arrival audit with max_days = 7.
 LATE_ARRIVALS_SQL = _late_sql()

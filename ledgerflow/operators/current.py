@@ -212,6 +212,6 @@ def _bronze_sql(spec: BronzeSpec) -> str:
     )
 
 
-# Reference SQL (DuckDB, over the feeds registered as views) of every bronze
+# Cross-check SQL (DuckDB, over the feeds registered as views) of every bronze
 # table after all runs are merged, used to cross-check the keyed fold.
 BRONZE_TABLE_SQL: dict[str, str] = {name: _bronze_sql(spec) for name, spec in BRONZE.items()}

@@ -177,7 +177,7 @@ def fact_transfers(transfer_lines: DataFrame) -> DataFrame:
     return cast_all(df, FACT_TRANSFERS)
 
 
-# Reference SQL (DuckDB) of the two spreadsheet-and-lookup dimensions.
+# Cross-check SQL (DuckDB) of the two spreadsheet-and-lookup dimensions.
 DIM_WAREHOUSE_SQL = (
     "SELECT w.warehouse, coalesce(nullif(trim(w.warehouse_name), ''), '<BLANK>') AS "
     "warehouse_name, w.location_code, coalesce(nullif(trim(l.location_name), ''), '<BLANK>') "

@@ -311,7 +311,7 @@ def _transfers_sql(collapse: bool) -> str:
     )
 
 
-# Reference SQL (DuckDB) of the collapsed and per-line transfer tables.
+# Cross-check SQL (DuckDB) of the collapsed and per-line transfer tables.
 TRANSFERS_SQL = _transfers_sql(True)
 TRANSFER_LINES_SQL = _transfers_sql(False)
 
@@ -345,7 +345,7 @@ def _purchases_sql(collapse: bool) -> str:
     ])
 
 
-# Reference SQL (DuckDB) of the collapsed and per-line purchase tables.
+# Cross-check SQL (DuckDB) of the collapsed and per-line purchase tables.
 PURCHASES_SQL = _purchases_sql(True)
 PURCHASE_LINES_SQL = _purchases_sql(False)
 
@@ -428,6 +428,6 @@ def _sales_sql(collapse: bool) -> str:
             f"SELECT {'DISTINCT ' if collapse else ''}{out} FROM ({src}) s")
 
 
-# Reference SQL (DuckDB) of the collapsed and per-line sales tables.
+# Cross-check SQL (DuckDB) of the collapsed and per-line sales tables.
 SALES_SQL = _sales_sql(True)
 SALES_LINES_SQL = _sales_sql(False)

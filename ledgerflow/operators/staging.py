@@ -92,6 +92,6 @@ def staged_sql(feed: str) -> str:
     return f"SELECT {sel} FROM {feed} WHERE {ok}"
 
 
-# Reference SQL (DuckDB) of two staged feeds.
+# Cross-check SQL (DuckDB) of two staged feeds.
 STAGED_PARTNERS_SQL = staged_sql("partners")
 STAGED_ITEM_MASTER_SQL = staged_sql("item_master")

@@ -1,4 +1,4 @@
-"""Reference SQL of job results, collected from beside each job's code."""
+"""Cross-check SQL of job results, collected from beside each job's code."""
 
 from ledgerflow.operators.audits import LATE_ARRIVALS_SQL
 from ledgerflow.operators.current import BRONZE_TABLE_SQL

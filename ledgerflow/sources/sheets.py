@@ -38,7 +38,7 @@ def read_profit_center_sheet(spark: SparkSession, path: str, fmt: str = "csv") -
     return clean_profit_centers(raw)
 
 
-# Reference SQL (DuckDB) of the cleaned sheet.
+# Cross-check SQL (DuckDB) of the cleaned sheet.
 PROFIT_CENTER_SHEET_SQL = (
     "SELECT * FROM (SELECT "
     + ", ".join(
