@@ -95,7 +95,12 @@ class Control:
         self.store.append(ERROR_LOG_TABLE, self.spark.createDataFrame([row], ERROR_LOG))
 
     def log_rejects(self, quarantined: DataFrame, target: str) -> None:
-        """Append quarantined staging rows to the error log, with source and target names."""
+        """Append quarantined staging rows to the error log, with source and target names.
+
+        Rows already logged for ``target`` (same raw record, which carries its run
+        id) are not logged again, so replaying a load leaves the log as it was.
+        Repeated rows within one delivery are all kept.
+        """
         df = quarantined.select(
             F.expr("uuid()").alias("error_id"),
             F.col("source_table"),
@@ -104,7 +109,11 @@ class Control:
             F.concat(F.lit("value too long: "), F.col("reason")).alias("error_message"),
             F.col("failed_record"),
         )
-        self.store.append(ERROR_LOG_TABLE, df)
+        logged = (self.error_log().filter(F.col("target_table") == target)
+                  .select("source_table", "failed_record").distinct())
+        fresh = df.join(logged, (df["source_table"].eqNullSafe(logged["source_table"]))
+                        & (df["failed_record"].eqNullSafe(logged["failed_record"])), "left_anti")
+        self.store.append(ERROR_LOG_TABLE, fresh)
 
     def error_log(self) -> DataFrame:
         return self.store.read_appended(ERROR_LOG_TABLE, ERROR_LOG)

@@ -75,6 +75,22 @@ def test_refused_run_stops_and_changes_nothing(spark, scratch):
     assert Control(store).error_log().filter("target_table = 'bronze.invoice_lines'").count() == 1
 
 
+def test_replayed_load_logs_each_reject_once(spark, scratch):
+    hs, ls = _history()
+    # made-up item codes longer than the source allows; the second is a repeated row
+    long_code = "X" * 60
+    ls += [line("invoice", 1, 5, 2, item_code=long_code)] * 2
+    folder = write_extract(spark, f"{scratch}/rej", hs, ls)
+    root = f"{scratch}/w"
+    loads.nightly_bronze_load(spark, folder, root)
+    log = Control(TableStore(spark, root)).error_log()
+    first = bag(log.select("target_table", "failed_record").collect())
+    assert sum(first.values()) == 2
+    loads.nightly_bronze_load(spark, folder, root)
+    again = Control(TableStore(spark, root)).error_log()
+    assert bag(again.select("target_table", "failed_record").collect()) == first
+
+
 def test_streams_equal_batch_merges(spark, scratch):
     hs, ls = _history()
     src = f"{scratch}/landing"
