@@ -3,8 +3,9 @@
 Creates the ``bronze``, ``silver``, ``gold`` and ``control`` namespaces and
 one typed, empty-or-current table per registry entry, idempotently
 (``IF NOT EXISTS``). Each table points at a folder under the warehouse
-root; :func:`point_to_current` re-points catalog tables at the versions the
-store has committed, so SQL users always read the current version.
+root; every commit of the store re-points the tables it switches at the new
+version, and :func:`point_to_current` catches up tables created later, so SQL
+users always read the current version.
 """
 
 from __future__ import annotations
@@ -49,7 +50,10 @@ def create_layers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def point_to_current(spark: SparkSession, store: TableStore) -> None:
-    """Point each registered catalog table at its current committed version."""
-    for name, v in store.versions().items():
-        if spark.catalog.tableExists(name):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION '{v['path']}'")
+    """Point each catalog table of the store's warehouse at its current committed version.
+
+    Commits already do this for the tables they switch; this catches up
+    tables created after their last commit.
+    """
+    store.point_catalog({"table_name": name, "path": v["path"]}
+                        for name, v in store.versions().items())

@@ -19,6 +19,7 @@ machine-local disk.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Iterable
 
@@ -111,6 +112,21 @@ class TableStore:
         ]
         self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").parquet(
             self.manifest_path)
+        self.point_catalog(entries)
+
+    def point_catalog(self, entries: Iterable[dict]) -> None:
+        """Point catalog tables of this warehouse at the versions just made current.
+
+        SQL users then read the committed version through the catalog. Only
+        tables whose catalog location lies under this store's root are moved,
+        so warehouses sharing one session never re-point each other's tables.
+        """
+        for e in entries:
+            name = e["table_name"]
+            if "." not in name or not self.spark.catalog.tableExists(name):
+                continue
+            if _under(_location(self.spark, name), self.root):
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{e['path']}'")
 
     def replace(self, name: str, df: DataFrame, partition_by: Iterable[str] = (),
                 max_batch_id: int | None = None, load_time: dt.datetime | None = None) -> int:
@@ -135,6 +151,24 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
 
 
+def _plain(uri: str) -> str:
+    """A local-file URI as a plain path; other URIs unchanged."""
+    return re.sub(r"^file:/+", "/", uri).rstrip("/")
+
+
+def _under(location: str | None, root: str) -> bool:
+    if not location:
+        return False
+    loc, base = _plain(location), _plain(root)
+    return loc == base or loc.startswith(base + "/")
+
+
+def _location(spark: SparkSession, name: str) -> str | None:
+    row = (spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+           .filter(F.col("col_name") == "Location").first())
+    return row["data_type"] if row else None
+
+
 def default_root(spark: SparkSession, name: str = "ledgerflow") -> str:
     """A fresh warehouse folder in the session's shared storage.
 

@@ -91,6 +91,27 @@ def test_replayed_load_logs_each_reject_once(spark, scratch):
     assert bag(again.select("target_table", "failed_record").collect()) == first
 
 
+def test_catalog_tables_follow_commits(spark, scratch):
+    from ledgerflow.plans.layers import create_layers
+
+    folder = write_extract(spark, f"{scratch}/src", *_history())
+    root = f"{scratch}/cat"
+    create_layers(spark, root)
+    assert spark.table("bronze.invoices").count() == 0
+    loads.nightly_bronze_load(spark, folder, root)
+    store = TableStore(spark, root)
+    for name in ("invoices", "invoice_lines", "ap_credits"):
+        assert bag(spark.table(f"bronze.{name}").collect()) == \
+            bag(store.read(f"bronze.{name}").collect())
+    # a second warehouse in the same session leaves these tables where they are
+    before = spark.sql("DESCRIBE TABLE EXTENDED bronze.invoices") \
+        .filter("col_name = 'Location'").first()["data_type"]
+    loads.nightly_bronze_load(spark, folder, f"{scratch}/other")
+    after = spark.sql("DESCRIBE TABLE EXTENDED bronze.invoices") \
+        .filter("col_name = 'Location'").first()["data_type"]
+    assert after == before and "/cat/" in after
+
+
 def test_streams_equal_batch_merges(spark, scratch):
     hs, ls = _history()
     src = f"{scratch}/landing"
