@@ -259,8 +259,9 @@ def purchases(cur: Current, rules: Rules = DEFAULT_RULES, collapse: bool = True,
         "l_discount_pct AS discount_pct", "l_list_price AS item_cost",
         "l_line_total AS line_total", "series", "n_series_name AS series_name",
         "round(l_list_price * l_quantity, 2) AS gross_amount",
-        "round(round(l_list_price * (1 - l_discount_pct / 100), 2) * l_quantity, 2) "
-        "AS net_amount",
+        # casts keep every product within 38 digits, so nothing is rounded but to cents
+        "round(CAST(round(l_list_price * CAST(1 - l_discount_pct / 100 AS DECIMAL(18,8)), 2) "
+        "AS DECIMAL(18,2)) * l_quantity, 2) AS net_amount",
     )
     if collapse:
         group = [c for c in df.columns if c not in ("doc_entry", "line_num", "net_amount")]

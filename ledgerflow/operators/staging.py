@@ -18,17 +18,12 @@ from ledgerflow.schemas import FEED_SCHEMAS, STAGING, StagingSpec
 
 REASON = "_reject_reason"
 
+# parsing a record with these gives back every raw value, microseconds included
+JSON_OPTIONS = ("map('ignoreNullFields', 'false', "
+                "'timestampNTZFormat', 'yyyy-MM-dd\\'T\\'HH:mm:ss.SSSSSS')")
 QUARANTINE_COLUMNS = ("source_table", "batch_id", "reason", "failed_record")
 
 
-def conform(df: DataFrame, feed: str) -> DataFrame:
-    """Select the feed's registry columns, cast to their registry types."""
-    schema = FEED_SCHEMAS[feed]
-    return df.selectExpr(
-        *[f"CAST({q(f.name)} AS {f.dataType.simpleString()}) AS {q(f.name)}"
-          for f in schema.fields])
-
-
 def _trimmed(spec: StagingSpec, name: str) -> str:
     return f"rtrim({q(name)})" if name in spec.trim else q(name)
 
@@ -67,7 +62,7 @@ def quarantine(raw: DataFrame, feed: str, source_table: str | None = None) -> Da
     df = with_reject_reason(raw, feed)
     cols = FEED_SCHEMAS[feed].fieldNames()
     fields = ", ".join(f"'{c}', {q(c)}" for c in cols)
-    record = f"to_json(named_struct({fields}), map('ignoreNullFields', 'false'))"
+    record = f"to_json(named_struct({fields}), {JSON_OPTIONS})"
     return df.filter(f"{REASON} IS NOT NULL").selectExpr(
         f"'{source_table or feed}' AS source_table",
         "CAST(batch_id AS BIGINT) AS batch_id",
@@ -76,11 +71,6 @@ def quarantine(raw: DataFrame, feed: str, source_table: str | None = None) -> Da
     )
 
 
-def split_rejects(raw: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
-    """``(staged, quarantined)`` for one feed."""
-    return stage(raw, feed), quarantine(raw, feed)
-
-
 def staged_sql(feed: str) -> str:
     """DuckDB/ANSI SQL of the staged feed: codes right-trimmed, over-long rows left out."""
     spec = STAGING[feed]

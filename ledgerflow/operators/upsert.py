@@ -35,6 +35,11 @@ from ledgerflow.rules import VERSION_FLOOR
 from ledgerflow.schemas import NEWER, NEWER_STRICT, OVERWRITE
 
 SEQ = "batch_id"
+REFUSED = "null key, or two different rows for one key, in run "
+
+
+class MergeRefused(RuntimeError):
+    """A run held a null key or two different rows for one key."""
 
 
 def _floor() -> Column:
@@ -185,11 +190,10 @@ def drop_refused_runs(
 ) -> DataFrame:
     """Rows of the runs that an upsert accepts.
 
-    The refused set has at most one row per run (and scope value), a bound
-    fixed by the number of extraction runs, so it is broadcast.
+    The refused set has at most one row per run (and scope value).
     """
     refused = refused_runs(rows, keys, scope, seq)
-    return rows.join(F.broadcast(refused), on=[*scope, seq], how="left_anti")
+    return rows.join(refused, on=[*scope, seq], how="left_anti")
 
 
 def delivery_history(
@@ -267,27 +271,26 @@ def fold_history(
     scope: Sequence[str] = (),
     seq: str = SEQ,
 ) -> DataFrame:
-    """Merge a whole history of runs, leaving out the runs a merge must refuse.
+    """Merge a whole history of runs; a run that a merge must refuse fails the job.
 
-    One aggregation per key and run collapses copies and, in the same pass,
-    keeps two row-hash ranges that reveal a key with two different rows. The
-    refused runs (at most one row per run) are broadcast and anti-joined, and
-    the surviving per-run rows are folded per key. The per-run aggregate
-    feeds both branches, so the feed is scanned once.
+    The feed is read once and shuffled once, by key: the aggregation per key
+    and run that collapses copies and the fold of a key's runs both use that
+    partitioning. The first also finds null keys and keys with two different
+    rows in one run, from two row-hash ranges, and raises an error that names
+    the run, so no run is ever left out unnoticed.
     """
     payload = [c for c in rows.columns if c not in keys and c != seq]
     cols = ", ".join(q(c) for c in rows.columns)
-    per_run = rows.groupBy(*keys, seq).agg(
+    per_run = rows.repartition(*keys).groupBy(*keys, seq).agg(
         F.expr(f"max({_row_sql(payload)})").alias("_r"),
         F.expr(f"min(xxhash64({cols}))").alias("_lo1"),
         F.expr(f"max(xxhash64({cols}))").alias("_hi1"),
         F.expr(f"min(hash({cols}))").alias("_lo2"),
         F.expr(f"max(hash({cols}))").alias("_hi2"),
     )
-    null_key = " OR ".join(f"{q(k)} IS NULL" for k in keys)
-    refused = per_run.filter(f"{null_key} OR _lo1 <> _hi1 OR _lo2 <> _hi2").select(
-        *scope, seq).distinct()
-    kept = per_run.join(F.broadcast(refused), on=[*scope, seq], how="left_anti")
-    kept = kept.selectExpr(*[q(k) for k in keys], q(seq),
-                           *[f"_r.{q(c)} AS {q(c)}" for c in payload])
-    return keep_current(kept.select(*rows.columns), keys, policy, version, seq)
+    refused = " OR ".join([*[f"{q(k)} IS NULL" for k in keys], "_lo1 <> _hi1", "_lo2 <> _hi2"])
+    name = ", ' ', ".join(f"CAST({q(c)} AS STRING)" for c in [*scope, seq])
+    error = f"raise_error(concat_ws('', '{REFUSED}', {name}))"
+    checked = per_run.selectExpr(*[q(k) for k in keys], f"IF({refused}, {error}, {q(seq)}) AS {q(seq)}",
+                                 *[f"_r.{q(c)} AS {q(c)}" for c in payload])
+    return keep_current(checked.select(*rows.columns), keys, policy, version, seq)

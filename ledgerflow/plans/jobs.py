@@ -7,6 +7,8 @@ it runs over the whole tables and its work grows with them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,12 +62,10 @@ def key_violations(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def extract_changed_documents(spark: SparkSession, root: str, mark=None) -> DataFrame:
-    """Header rows changed at or after ``mark`` (default 2024-06-01), raw."""
-    import datetime as dt
-
+def extract_changed_documents(spark: SparkSession, root: str,
+                              mark: dt.datetime | None = dt.datetime(2024, 6, 1)) -> DataFrame:
+    """Header rows changed at or after ``mark``, raw; every row if ``mark`` is None."""
     w = Warehouse(spark, root)
-    mark = mark if mark is not None else dt.datetime(2024, 6, 1)
     headers, _lines = changed_since(w.feeds.doc_headers, w.feeds.doc_lines, "update_date", mark)
     return headers
 

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from ledgerflow.operators.current import CODE_LISTS, Current, bronze_rows
 from ledgerflow.operators.staging import quarantine, stage
-from ledgerflow.operators.upsert import SEQ, delivery_history, refused_runs, upsert
+from ledgerflow.operators.upsert import SEQ, MergeRefused, delivery_history, refused_runs, upsert
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.schemas import ALL_HEADER_COLUMNS, ALL_LINE_COLUMNS, BRONZE, FEED_SCHEMAS, BronzeSpec
 from ledgerflow.sinks.control import Control
@@ -43,10 +43,6 @@ SUMMARY = T.StructType([
 ])
 
 
-class MergeRefused(RuntimeError):
-    """A run held a null key or two different rows for one key."""
-
-
 def bronze_schema(spec: BronzeSpec) -> T.StructType:
     fields = {f.name: f for f in FEED_SCHEMAS[spec.feed].fields}
     return T.StructType([T.StructField(c, fields[c].dataType, True) for c in spec.columns])
@@ -75,18 +71,36 @@ def merge_table(spark: SparkSession, feeds: Feeds, store: TableStore, control: C
     except MergeRefused:
         raise
     except Exception as exc:
-        msg = str(exc)[:2000]
+        msg = str(exc)
         control.log_runs(f"merge_{spec.name}", spec.name, start, dt.datetime.now(),
                          row_count=0, status="failed", error=msg)
         control.log_error(spec.feed, f"bronze.{spec.name}", msg)
         raise
 
 
+def record_commit(control: Control, spec: BronzeSpec, version: dict) -> None:
+    """Log a committed merge and save its mark, unless that is done already.
+
+    The manifest row of the commit holds all that is needed, so a load that
+    died right after a commit is completed by the next one.
+    """
+    if control.marked_since(spec.name, version["committed_at"]):
+        return
+    if not control.logged_since(f"merge_{spec.name}", version["committed_at"]):
+        counts = control.spark.createDataFrame(
+            list((version["run_counts"] or {}).items()), "batch_id long, row_count long")
+        control.log_runs(f"merge_{spec.name}", spec.name, version["committed_at"],
+                         dt.datetime.now(), counts)
+    control.save_checkpoint(spec.name, version["data_mark"])
+
+
 def _merge_table(spark: SparkSession, feeds: Feeds, store: TableStore, control: Control,
                  spec: BronzeSpec, staged: DataFrame | None, now: dt.datetime,
                  until_batch: int | None, start: dt.datetime) -> None:
     name = f"bronze.{spec.name}"
     current = store.versions().get(name)
+    if current:
+        record_commit(control, spec, current)
     target = store.read(name, bronze_schema(spec))
     rows = bronze_rows(feeds, spec, staged)
     batched = SEQ in spec.columns
@@ -117,17 +131,15 @@ def _merge_table(spark: SparkSession, feeds: Feeds, store: TableStore, control:
         max_batch = max(ok_runs) if batched else None
         if current and current.get("max_batch_id") is not None and max_batch is not None:
             max_batch = max(max_batch, current["max_batch_id"])
-        store.commit([{"table_name": name, "path": path, "row_count": stats["n"],
-                       "max_batch_id": max_batch}], now)
-        mark = stats["m"] if spec.is_header else now
-        control.save_checkpoint(spec.name, mark)
         if batched:
-            counts = _history_counts(target, ok, spec)
+            counts = {r[SEQ]: r["row_count"] for r in _history_counts(target, ok, spec).collect()}
         else:
-            affected = upsert(target, rows, spec.keys, spec.policy).filter(
-                F.col("_action") != "keep").count()
-            counts = spark.createDataFrame([(0, affected)], "batch_id long, row_count long")
-        control.log_runs(f"merge_{spec.name}", spec.name, start, dt.datetime.now(), counts)
+            counts = {0: upsert(target, rows, spec.keys, spec.policy).filter(
+                F.col("_action") != "keep").count()}
+        mark = stats["m"] if spec.is_header else now
+        store.commit([{"table_name": name, "path": path, "row_count": stats["n"],
+                       "max_batch_id": max_batch, "data_mark": mark, "run_counts": counts}], now)
+        record_commit(control, spec, store.versions()[name])
     if first_bad is not None:
         msg = f"run {first_bad} of {spec.feed} has a null or repeated key for {spec.name}"
         control.log_runs(f"merge_{spec.name}", spec.name, start, dt.datetime.now(),
@@ -269,8 +281,8 @@ def refresh_warehouse(spark: SparkSession, source_root: str, store_root: str,
         store.commit(written, now)
     except Exception as exc:
         control.log_runs("refresh_warehouse", None, start, dt.datetime.now(), row_count=0,
-                         status="failed", error=str(exc)[:2000])
-        control.log_error("bronze", "silver/gold", str(exc)[:2000])
+                         status="failed", error=str(exc))
+        control.log_error("bronze", "silver/gold", str(exc))
         raise
     end = dt.datetime.now()
     for e in written:

@@ -198,7 +198,6 @@ class BronzeSpec:
     kind: str | None = None  # doc_kind selected from a document feed
     list_name: str | None = None  # list selected from code_lists
     version: str | None = None  # version column of versioned headers
-    rename: dict[str, str] = field(default_factory=dict)
 
     @property
     def is_header(self) -> bool:
@@ -265,10 +264,6 @@ BRONZE: dict[str, BronzeSpec] = {
 # Document kinds whose headers only accept strictly newer, non-null versions.
 # Goods returns have no bronze table of their own and follow the receipts' rule.
 STRICT_KINDS = ("ap_credit", "receipt", "goods_return")
-DOC_KINDS = (
-    "invoice", "credit_note", "sales_return", "ap_invoice", "ap_credit", "receipt",
-    "goods_return", "transfer",
-)
 
 # Header and line columns kept for every kind when all kinds are folded together.
 ALL_HEADER_COLUMNS = (
@@ -280,7 +275,3 @@ ALL_LINE_COLUMNS = (
     "price", "list_price", "discount_pct", "stock_price", "line_total", "gross_profit",
     "warehouse", "from_warehouse",
 )
-
-
-def feed_schema(name: str) -> T.StructType:
-    return FEED_SCHEMAS[name]

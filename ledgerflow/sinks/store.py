@@ -35,6 +35,8 @@ MANIFEST = T.StructType([
     T.StructField("load_time", T.TimestampNTZType()),
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("commit_id", T.StringType()),
+    T.StructField("data_mark", T.TimestampNTZType()),
+    T.StructField("run_counts", T.MapType(T.LongType(), T.LongType())),
 ])
 
 
@@ -100,14 +102,14 @@ class TableStore:
     def commit(self, entries: list[dict], load_time: dt.datetime | None = None) -> None:
         """Make written versions current, all in one manifest append.
 
-        Each entry holds ``table_name``, ``path`` and optionally ``row_count``
-        and ``max_batch_id``.
+        Each entry holds ``table_name``, ``path`` and optionally ``row_count``,
+        ``max_batch_id``, ``data_mark`` and ``run_counts`` (affected rows by run).
         """
         now = dt.datetime.now()
         cid = uuid.uuid4().hex
         rows = [
             (e["table_name"], e["path"], e.get("row_count"), e.get("max_batch_id"),
-             load_time or now, now, cid)
+             load_time or now, now, cid, e.get("data_mark"), e.get("run_counts"))
             for e in entries
         ]
         self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").parquet(

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from ledgerflow.operators.current import header_policy
 from ledgerflow.operators.staging import stage
-from ledgerflow.operators.upsert import SEQ, drop_refused_runs, keep_current
+from ledgerflow.operators.upsert import REFUSED, SEQ, MergeRefused, keep_current, refused_runs
 from ledgerflow.schemas import ALL_HEADER_COLUMNS, ALL_LINE_COLUMNS, FEED_SCHEMAS, OVERWRITE
 from ledgerflow.sinks.control import Control
 from ledgerflow.sinks.store import TableStore
@@ -69,8 +69,15 @@ def _stream_upsert(spark: SparkSession, source: str, feed: str, store_root: str,
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         start = dt.datetime.now()
-        staged = drop_refused_runs(stage(batch, feed).select(*columns), keys,
-                                   scope=("doc_kind",))
+        staged = stage(batch, feed).select(*columns)
+        refused = refused_runs(staged, keys, scope=("doc_kind",)).first()
+        if refused:
+            # raised before anything is written, so the stream stays at this micro-batch
+            message = f"{REFUSED}{refused['doc_kind']} {refused[SEQ]}"
+            control.log_runs(f"stream_{table}", table, start, dt.datetime.now(), row_count=0,
+                             status="failed", error=message)
+            control.log_error(feed, table, message)
+            raise MergeRefused(message)
         target = store.read(table, schema)
         merged = fold(target, staged)
         n = store.replace(table, merged)

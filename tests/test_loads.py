@@ -130,3 +130,41 @@ def test_streams_equal_batch_merges(spark, scratch):
     want_lines = current_lines(stage(Feeds(spark, folder).doc_lines, "doc_lines"))
     assert bag(got_lines.collect()) == bag(want_lines.select(*got_lines.columns).collect())
     assert T0
+
+
+def test_load_that_died_after_a_commit_is_completed(spark, scratch, monkeypatch):
+    folder = write_extract(spark, f"{scratch}/src", *_history())
+    root = f"{scratch}/w"
+    record = loads.record_commit
+
+    def die(control, spec, version):
+        if spec.name == "invoices":
+            raise OSError("made-up loss of the session")
+        record(control, spec, version)
+
+    monkeypatch.setattr(loads, "record_commit", die)
+    with pytest.raises(OSError):
+        loads.nightly_bronze_load(spark, folder, root)
+    monkeypatch.setattr(loads, "record_commit", record)
+    summary = {r["table_name"]: r for r in loads.nightly_bronze_load(spark, folder, root).collect()}
+    assert summary["invoices"]["data_mark"] == V + dt.timedelta(1)
+    log = Control(TableStore(spark, root)).run_log().filter(
+        "name = 'merge_invoices' AND status = 'success'").collect()
+    assert sorted((r["batch_id"], r["row_count"]) for r in log) == [(1, 1), (2, 0), (3, 1)]
+
+
+def test_merges_and_streams_raise_on_a_refused_run(spark, scratch):
+    hs, ls = _history()
+    ls.append(line("invoice", 1, 1, 3, quantity=D("1")))  # made-up conflicting copy
+    folder = write_extract(spark, f"{scratch}/bad", hs, ls)
+    with pytest.raises(Exception, match="two different rows for one key, in run .*3"):
+        jobs.bronze_table(spark, folder, "invoice_lines").collect()
+    root = f"{scratch}/s"
+    with pytest.raises(Exception, match="two different rows"):
+        upserts.stream_line_upserts(spark, jobs.feed_pattern(folder, "doc_lines"), root)
+    assert Control(TableStore(spark, root)).error_log().count() == 1
+
+
+def test_no_mark_extracts_every_row(spark, scratch):
+    folder = write_extract(spark, f"{scratch}/src", *_history())
+    assert jobs.extract_changed_documents(spark, folder, mark=None).count() == len(_history()[0])
