@@ -139,7 +139,7 @@ class Current:
         self.reuse = reuse
 
     def _keep(self, df: DataFrame, small: bool = False) -> DataFrame:
-        """Materialise a table that several joins of one job read (lookups always)."""
+        """Materialise a table that several joins of one job read: small ones always, others with ``reuse``."""
         return materialize(df) if (small or self.reuse) else df
 
     @classmethod
