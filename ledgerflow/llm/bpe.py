@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -30,7 +31,7 @@ SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # a space after anything but white space always begins a word, so texts can be cut there first
 GAP = re.compile(r"(?<=\S) ")
 WIDE_GAPS = tuple(f"{chr(c)} " for c in range(0x3001) if chr(c).isspace())
-CACHED_WORDS = 1 << 20
+CACHED_WORDS, CACHED_ARCS = 3 << 18, 1 << 20
 
 
 def byte_letters() -> dict[str, int]:
@@ -106,7 +107,7 @@ class MergeAutomaton:
         key = token * self.size + arc
         known = self.arcs.get(key)
         if known is None:
-            if len(self.arcs) > 1 << 21:
+            if len(self.arcs) >= CACHED_ARCS:
                 self.arcs.clear()
             known = self.arcs[key] = self._leads(token, arc, 1 << 60)
         return known
@@ -200,7 +201,7 @@ def tokenizer(vocabulary: bytes) -> Tokenizer:
     return Tokenizer(vocabulary)
 
 
-def _with_column(rows: DataFrame, source: str, name: str, kind: T.DataType, arrow: pa.DataType, apply) -> DataFrame:
+def _with_column(rows: DataFrame, source: str, name: str, kind: T.DataType, apply: Callable[[pa.Array], pa.Array]) -> DataFrame:
     schema = T.StructType([*rows.drop(name).schema, T.StructField(name, kind)])
     at = rows.drop(name).columns.index(source)
 
@@ -209,8 +210,7 @@ def _with_column(rows: DataFrame, source: str, name: str, kind: T.DataType, arro
             # a few texts at a time, since ids take more room than text
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array([apply(v) for v in part.column(at)], arrow)], schema.fieldNames())
+                yield pa.RecordBatch.from_arrays([*part.columns, apply(part.column(at))], schema.fieldNames())
 
     return rows.drop(name).mapInArrow(mapped, schema)
 
@@ -223,12 +223,20 @@ def encode_texts(docs: DataFrame, vocabulary: str | Path) -> DataFrame:
     empty texts have no ids. A column named ``ids`` is replaced.
     """
     spec = Path(vocabulary).read_bytes()
-    return _with_column(docs, "text", "ids", T.ArrayType(T.IntegerType()), pa.list_(pa.int32()),
-                        lambda text: tokenizer(spec).encode(text.as_py()))
+
+    def encoded(texts: pa.Array) -> pa.Array:
+        return pa.array(map(tokenizer(spec).encode, texts.to_pylist()), pa.list_(pa.int32()), size=len(texts))
+
+    return _with_column(docs, "text", "ids", T.ArrayType(T.IntegerType()), encoded)
 
 
 def decode_ids(rows: DataFrame, vocabulary: str | Path) -> DataFrame:
     """``rows`` with ``decoded``, the text of the token ``ids``, special tokens included; null ids give an empty text."""
     spec = Path(vocabulary).read_bytes()
-    return _with_column(rows, "ids", "decoded", T.StringType(), pa.string(),
-                        lambda ids: tokenizer(spec).decode(ids.as_py() or ()))
+
+    def decoded(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().to_numpy().tolist()
+        ends = np.cumsum(np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)).tolist()
+        return pa.array([tokenizer(spec).decode(ids[a:b]) for a, b in zip([0, *ends], ends)], pa.string())
+
+    return _with_column(rows, "ids", "decoded", T.StringType(), decoded)
