@@ -138,9 +138,9 @@ class Current:
         self.kinds = kinds
         self.reuse = reuse
 
-    def _keep(self, df: DataFrame, small: bool = False) -> DataFrame:
-        """Materialise a table that several joins of one job read: small ones always, others with ``reuse``."""
-        return materialize(df) if (small or self.reuse) else df
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """With ``reuse``, materialise a table that several joins of one job read."""
+        return materialize(df) if self.reuse else df
 
     @classmethod
     def from_feeds(cls, feeds: Feeds, kinds: Sequence[str] | None = None,

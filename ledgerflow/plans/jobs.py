@@ -70,6 +70,13 @@ def extract_changed_documents(spark: SparkSession, root: str,
     return headers
 
 
+def goods_return_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Current goods-return lines, which no bronze table holds: the latest run of each line."""
+    lines = Warehouse(spark, root).current(("goods_return",)).lines
+    return lines.select("doc_entry", "line_num", "batch_id", "item_code", "description", "quantity",
+                        "stock_price", "warehouse", "line_total", "discount_pct", "list_price")
+
+
 def ingest_profit_center_sheet(spark: SparkSession, root: str) -> DataFrame:
     """The profit-centre spreadsheet with its cells cleaned."""
     return Warehouse(spark, root).profit_center_sheet

@@ -168,3 +168,10 @@ def test_merges_and_streams_raise_on_a_refused_run(spark, scratch):
 def test_no_mark_extracts_every_row(spark, scratch):
     folder = write_extract(spark, f"{scratch}/src", *_history())
     assert jobs.extract_changed_documents(spark, folder, mark=None).count() == len(_history()[0])
+
+
+def test_goods_return_lines_keep_the_latest_run(spark, scratch):
+    ls = [line("goods_return", 1, 0, 1), line("goods_return", 1, 0, 2, item_code=None), line("goods_return", 1, 1, 1),
+          line("receipt", 1, 0, 3)]
+    got = jobs.goods_return_lines(spark, write_extract(spark, f"{scratch}/src", [], ls)).collect()
+    assert sorted((r["line_num"], r["batch_id"], r["item_code"] is None) for r in got) == [(0, 2, True), (1, 1, False)]
