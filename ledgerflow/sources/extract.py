@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from ledgerflow.schemas import FEED_SCHEMAS
 
 
-FILES_PER_RUN = 8
-
-
 def changed_since(
     headers: DataFrame, lines: DataFrame, version: str, mark: dt.datetime | None
 ) -> tuple[DataFrame, DataFrame]:
@@ -69,9 +66,8 @@ def land(df: DataFrame, landing_root: str, feed: str, partition_by: str | None =
     """Write an extract to ``<landing_root>/<feed>``, partitioned by run when it has one."""
     path = f"{landing_root.rstrip('/')}/{feed}"
     if partition_by and partition_by in df.columns:
-        # a run goes through several tasks, so a backfill landed as one run still spreads
-        part = F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_RUN))
-        writer = df.repartition(partition_by, part).write.mode("overwrite").partitionBy(partition_by)
+        # rows of a run go together; adaptive execution splits a run that is too large for one task
+        writer = df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by)
     else:
         writer = df.write.mode("overwrite")
     writer.parquet(path)
