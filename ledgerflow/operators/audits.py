@@ -7,8 +7,9 @@ raw rows in bulk, and aggregates before it joins.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import cast_all, parse_columns
@@ -64,13 +65,10 @@ def key_violations(staged: DataFrame, keys: Sequence[str], table_name: str) -> D
 def orphan_lines(staged_headers: DataFrame, staged_lines: DataFrame) -> DataFrame:
     """Documents whose lines arrived but whose header never did, in any run.
 
-    ``n_lines`` counts the document's current lines (distinct line numbers of
-    the accepted runs); ``first_batch_id`` is the first run that delivered one.
+    ``n_lines`` counts the document's current lines (distinct line numbers);
+    ``first_batch_id`` is the first run that delivered one.
     """
-    lines = drop_refused_runs(
-        staged_lines.select("doc_kind", "doc_entry", "line_num", SEQ),
-        ("doc_kind", "doc_entry", "line_num"), scope=("doc_kind",))
-    per_doc = lines.groupBy("doc_kind", "doc_entry").agg(
+    per_doc = staged_lines.groupBy("doc_kind", "doc_entry").agg(
         F.count_distinct("line_num").alias("n_lines"), F.min(SEQ).alias("first_batch_id"))
     headers = staged_headers.select("doc_kind", "doc_entry").distinct()
     df = per_doc.join(headers, ["doc_kind", "doc_entry"], "left_anti")
@@ -79,30 +77,25 @@ def orphan_lines(staged_headers: DataFrame, staged_lines: DataFrame) -> DataFram
 
 def dangling_references(
     references: Sequence[tuple[str, DataFrame, str, str]],
-    targets: dict[str, DataFrame],
+    targets: DataFrame,
 ) -> DataFrame:
     """Codes pointing to no row of their target, per reference.
 
     ``references`` holds ``(reference, source_rows, column, target_name)``;
-    ``targets`` maps each target name to a one-column DataFrame of its keys.
-    Source codes are first counted per reference (so a hot code is one row),
-    then stacked and anti-joined to the stacked target keys in one join.
+    ``targets`` holds every key as ``_target`` (its target's name) and ``code``.
+    Each source is read once for all its references. Codes are first counted
+    per reference (so a hot code is one row), then anti-joined to the keys.
     """
-    stacked = None
+    by_source: dict[int, tuple[DataFrame, list[Column]]] = {}
     for ref, rows, column, target in references:
-        part = rows.select(
+        by_source.setdefault(id(rows), (rows, []))[1].append(F.struct(
             F.lit(ref).alias("reference"), F.lit(target).alias("_target"),
-            F.col(column).cast("string").alias("code"),
-        ).filter(F.col("code").isNotNull())
-        stacked = part if stacked is None else stacked.unionByName(part)
+            F.col(column).cast("string").alias("code")))
+    parts = [rows.select(F.inline(F.array(*found))) for rows, found in by_source.values()]
+    stacked = reduce(DataFrame.unionByName, parts).filter(F.col("code").isNotNull())
     counted = stacked.groupBy("reference", "_target", "code").agg(
         F.count(F.lit(1)).alias("n_rows"))
-    keys = None
-    for name, df in targets.items():
-        part = df.select(F.lit(name).alias("_target"),
-                         F.col(df.columns[0]).cast("string").alias("code"))
-        keys = part if keys is None else keys.unionByName(part)
-    df = counted.join(keys.distinct(), ["_target", "code"], "left_anti")
+    df = counted.join(targets, ["_target", "code"], "left_anti")
     return cast_all(df, DANGLING)
 
 

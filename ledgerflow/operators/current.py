@@ -1,9 +1,8 @@
 """Current state of the bronze tables, derived from staged extraction runs.
 
 Each function returns what the matching bronze merge leaves after every run
-has been applied in order. Runs that a merge would refuse (a null key, or one
-key with two different rows in a run) are left out, exactly as the merge
-leaves the table unchanged for them.
+has been applied in order. A run that a merge would refuse (a null key, or one
+key with two different rows in a run) fails the job.
 """
 
 from __future__ import annotations
@@ -179,9 +178,14 @@ class Current:
     def series(self) -> DataFrame:
         return self._keep(bronze_table(self.feeds, BRONZE["series"]))
 
+    @cached_property
+    def code_lists(self) -> DataFrame:
+        """Every code list, keyed ``(list_name, code)``."""
+        return self._keep(current_code_lists(self.feeds.code_lists))
+
     @cached_property
     def lists(self) -> dict[str, DataFrame]:
-        return _split_lists(self._keep(current_code_lists(self.feeds.code_lists)))
+        return _split_lists(self.code_lists)
 
 
 def _bronze_sql(spec: BronzeSpec) -> str:

@@ -6,6 +6,8 @@ read the uncollapsed silver lines, so quantities and costs survive.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -123,14 +125,12 @@ def dim_item(cur: Current) -> DataFrame:
 def dim_date(*line_tables: DataFrame) -> DataFrame:
     """One row per month from the earliest to the latest posting month, no gaps.
 
-    The bounds are one global aggregate (one row); the months are generated
-    from them, so the result grows with the calendar, not with the data.
+    Each table gives its own bounds (one row), so the optimizer can drop the joins
+    that only add columns; the months are generated from them, and the result
+    grows with the calendar, not with the data.
     """
-    dates = None
-    for t in line_tables:
-        d = t.select("doc_date")
-        dates = d if dates is None else dates.unionByName(d)
-    bounds = dates.agg(F.min("doc_date").alias("lo"), F.max("doc_date").alias("hi"))
+    each = [t.agg(F.min("doc_date").alias("lo"), F.max("doc_date").alias("hi")) for t in line_tables]
+    bounds = reduce(DataFrame.unionByName, each).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     months = bounds.filter(F.col("lo").isNotNull()).select(
         F.explode(F.sequence(month_start("lo"), month_start("hi"),
                              F.expr("INTERVAL 1 MONTH"))).alias("month_start")

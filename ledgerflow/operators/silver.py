@@ -75,6 +75,13 @@ def items_wide(cur: Current) -> DataFrame:
                          *[out for out, _, _ in ATTRIBUTES])
 
 
+def item_group_names(cur: Current) -> DataFrame:
+    """Items with their group's name only, for transforms that need no more of them."""
+    groups = cur.item_groups.selectExpr("group_code AS g_code", "group_name AS g_name")
+    return cur.items.selectExpr("item_code AS i_item_code", "group_code").join(
+        groups, F.expr("group_code = g_code"), "left").select("i_item_code", "g_name")
+
+
 def customers_wide(cur: Current) -> DataFrame:
     """Customers with their matched agent and sales class (code and name)."""
     agents = cur.lists["agents"].selectExpr("code AS a_code", "name AS a_name")
@@ -127,6 +134,17 @@ def _lit(v: str) -> str:
     return "'" + v.replace("'", "''") + "'"
 
 
+SALES_KINDS = ("invoice", "credit_note")
+
+
+def reported_sales_documents(headers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Live invoices and credit notes with a document number that is not excluded."""
+    number = "try_cast(doc_num AS BIGINT)"
+    return headers.filter(
+        f"doc_kind IN ({_sql_list(SALES_KINDS)}) AND canceled = '{R.LIVE}' AND doc_num IS NOT NULL "
+        f"AND ({number} IS NULL OR {number} NOT IN ({_sql_list(rules.excluded_doc_nums)}))")
+
+
 def sales(cur: Current, rules: Rules = DEFAULT_RULES, collapse: bool = True) -> DataFrame:
     """Signed, enriched sales lines from live invoices (+) and credit notes (−).
 
@@ -135,16 +153,10 @@ def sales(cur: Current, rules: Rules = DEFAULT_RULES, collapse: bool = True) ->
     row with null line values. Credits negate every amount but the document
     total, after gross-profit percent and cost are computed.
     """
-    kinds = ["invoice", "credit_note"]
-    excluded = _sql_list(rules.excluded_doc_nums)
-    h = cur.headers.filter(
-        f"doc_kind IN ({_sql_list(kinds)}) AND canceled = '{R.LIVE}' AND doc_num IS NOT NULL "
-        f"AND (try_cast(doc_num AS BIGINT) IS NULL "
-        f"OR try_cast(doc_num AS BIGINT) NOT IN ({excluded}))"
-    )
+    h = reported_sales_documents(cur.headers, rules)
     h = h.join(customers_wide(cur), F.expr("card_code = c_card_code"), "inner")
     h = h.join(_series(cur), F.expr("series = n_series"), "left")
-    df = _doc_join(h, _lines(cur, kinds), "left")
+    df = _doc_join(h, _lines(cur, list(SALES_KINDS)), "left")
     df = df.join(items_wide(cur), F.expr("l_item_code = i_item_code"), "left")
 
     base = {
@@ -249,8 +261,7 @@ def purchases(cur: Current, rules: Rules = DEFAULT_RULES, collapse: bool = True,
     lines = _lines(cur, kinds).filter(
         f"l_item_code IS NOT NULL AND l_item_code <> {_lit(R.NULL_ITEM_TEXT)}")
     df = _doc_join(h, lines, "inner")
-    groups = items_wide(cur).select("i_item_code", "g_name")
-    df = df.join(groups, F.expr("l_item_code = i_item_code"), "left")
+    df = df.join(item_group_names(cur), F.expr("l_item_code = i_item_code"), "left")
     df = df.selectExpr(
         "doc_kind", "doc_entry", "l_line_num AS line_num", "doc_num",
         f"{_bucket_sql('g_name', rules)} AS item_bucket",
@@ -282,8 +293,7 @@ def transfers(cur: Current, rules: Rules = DEFAULT_RULES, collapse: bool = True)
     """
     h = cur.headers.filter("doc_kind = 'transfer'")
     df = _doc_join(h, _lines(cur, ["transfer"]), "inner")
-    groups = items_wide(cur).select("i_item_code", "g_name")
-    df = df.join(groups, F.expr("l_item_code = i_item_code"), "left")
+    df = df.join(item_group_names(cur), F.expr("l_item_code = i_item_code"), "left")
     exprs = {
         "doc_kind": "doc_kind", "doc_entry": "doc_entry", "line_num": "l_line_num",
         "doc_num": "doc_num", "item_bucket": _bucket_sql("g_name", rules),

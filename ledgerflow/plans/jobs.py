@@ -8,11 +8,12 @@ it runs over the whole tables and its work grows with them.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import audits, reports, sketches
+from ledgerflow.operators import audits, customers, reports, restatement, sketches
 from ledgerflow.operators.staging import QUARANTINE_COLUMNS
 from ledgerflow.operators.upsert import SEQ
 from ledgerflow.plans.warehouse import Warehouse
@@ -107,14 +108,11 @@ def dangling_references(spark: SparkSession, root: str) -> DataFrame:
         ("item_master.subcategory2_code", cur.items, "subcategory2_code", "item_subcategories2"),
         ("item_master.supplier_code", cur.items, "supplier_code", "item_suppliers"),
     ]
-    targets = {
-        "partners": cur.customers.select("card_code"),
-        "doc_series": cur.series.select("series"),
-        "items": cur.items.select("item_code"),
-        "warehouses": w.feeds.warehouses.select("warehouse"),
-        "item_groups": cur.item_groups.select("group_code"),
-        **{name: df.select("code") for name, df in cur.lists.items()},
-    }
+    keyed = {"partners": (cur.customers, "card_code"), "doc_series": (cur.series, "series"), "items": (cur.items, "item_code"),
+             "warehouses": (w.feeds.warehouses, "warehouse"), "item_groups": (cur.item_groups, "group_code")}
+    targets = cur.code_lists.select(F.col("list_name").alias("_target"), "code")
+    for name, (rows, key) in keyed.items():
+        targets = targets.unionByName(rows.select(F.lit(name).alias("_target"), F.col(key).cast("string").alias("code")))
     return audits.dangling_references(refs, targets)
 
 
@@ -247,7 +245,7 @@ def dim_item(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """Month calendar over all posting dates."""
-    return Warehouse(spark, root, reuse=True).dim_date
+    return Warehouse(spark, root).dim_date
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -378,6 +376,31 @@ def frequent_items(spark: SparkSession, root: str) -> DataFrame:
     return sketches.frequent_items(Warehouse(spark, root).fact_sales)
 
 
+def daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Daily net sales, cost and profit per item bucket, from current documents."""
+    from ledgerflow.streaming.daily_sales import daily_sales as per_day
+
+    return per_day(Warehouse(spark, root).sales_lines)
+
+
+def restated_sales(spark: SparkSession, root: str, close_day: int = 7) -> DataFrame:
+    """Monthly net sales as reported at month close, and how far they have moved since."""
+    w = Warehouse(spark, root, reuse=True)
+    trend = reports.sales_trend_monthly(w.fact_sales, w.dim_date)
+    return restatement.restated_sales(w.staged("doc_headers"), w.staged("doc_lines"), w.all_kinds.customers,
+                                      w.fact_sales, trend, close_day)
+
+
+def items_bought_together(spark: SparkSession, root: str, least: int = 3) -> DataFrame:
+    """Pairs of items that at least ``least`` invoices both contain."""
+    return customers.items_bought_together(Warehouse(spark, root).fact_sales, least)
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Customers in five segments by how recently, how often and how much they buy."""
+    return customers.customer_segments(Warehouse(spark, root).sales_lines)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "SEQ")]
 
 
@@ -395,6 +418,57 @@ def nightly_bronze_load(spark: SparkSession, root: str) -> DataFrame:
     return loads.nightly_bronze_load(spark, root, default_root(spark))
 
 
+def bronze_load_run_log(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that each run changed in each bronze table, as a nightly load logs them."""
+    from ledgerflow.plans import loads
+    from ledgerflow.sinks.control import Control
+    from ledgerflow.sinks.store import TableStore, default_root
+
+    store_root = default_root(spark)
+    loads.nightly_bronze_load(spark, root, store_root)
+    merges = Control(TableStore(spark, store_root)).run_log().filter("startswith(name, 'merge_') AND status = 'success'")
+    return merges.select("table_name", "batch_id", F.col("row_count").alias("affected_rows"))
+
+
+def extract_from_checkpoints(spark: SparkSession, root: str, loaded_until: int = 600) -> DataFrame:
+    """Load the document headers up to a run, then extract what changed since their marks."""
+    from ledgerflow.plans import extracts, loads
+    from ledgerflow.sinks.store import default_root
+
+    store_root = default_root(spark)
+    headers = [spec.name for spec in BRONZE.values() if spec.kind and spec.is_header]
+    loads.nightly_bronze_load(spark, root, store_root, until_batch=loaded_until, tables=headers)
+    return extracts.extract_from_checkpoints(spark, root, store_root)
+
+
+def refresh_changed_months(spark: SparkSession, root: str, built_until: int = 600) -> DataFrame:
+    """Store the facts as of a run, then bring them up to date by replacing changed months."""
+    from ledgerflow.plans import fact_months
+    from ledgerflow.sinks.store import default_root
+
+    store_root = default_root(spark)
+    fact_months.refresh_changed_months(spark, root, store_root, until_batch=built_until)
+    return fact_months.refresh_changed_months(spark, root, store_root)
+
+
+def publish_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Store the nine dashboard reports from one state of bronze."""
+    from ledgerflow.plans import publishing
+    from ledgerflow.sinks.store import default_root
+
+    return publishing.publish_reports(spark, root, default_root(spark))
+
+
+def run_quality_audits(spark: SparkSession, root: str) -> DataFrame:
+    """Run the seven data-quality audits, store their findings and count them."""
+    from ledgerflow.plans import publishing
+    from ledgerflow.sinks.store import default_root
+
+    run = (orphan_lines, dangling_references, twin_lines, stale_deliveries, late_arrivals, duplicate_doc_numbers,
+           inventory_reconciliation)
+    return publishing.store_findings(spark, {audit.__name__: partial(audit, spark, root) for audit in run}, default_root(spark))
+
+
 def advance_checkpoints(spark: SparkSession, root: str) -> DataFrame:
     """The checkpoint table after a nightly load: one mark per merged table."""
     from ledgerflow.plans import loads
@@ -477,10 +551,10 @@ def create_warehouse_layers(spark: SparkSession, root: str) -> DataFrame:
 
 def record_lineage(spark: SparkSession, root: str) -> DataFrame:
     """Write the source-to-target lineage of every table to the control lineage table."""
-    from ledgerflow.sinks.control import Control, lineage_rows
+    from ledgerflow.sinks.control import Control, lineage_edges
     from ledgerflow.sinks.store import TableStore, default_root
 
-    return Control(TableStore(spark, default_root(spark))).record_lineage(lineage_rows())
+    return Control(TableStore(spark, default_root(spark))).record_lineage(lineage_edges())
 
 
 def extract_source_tables(spark: SparkSession, root: str) -> DataFrame:

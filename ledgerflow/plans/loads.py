@@ -19,7 +19,7 @@ failed with an error row, and the exception propagates.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,8 +87,11 @@ def record_commit(control: Control, spec: BronzeSpec, version: dict) -> None:
     if control.marked_since(spec.name, version["committed_at"]):
         return
     if not control.logged_since(f"merge_{spec.name}", version["committed_at"]):
+        # lookups arrive whole, not in runs
+        batched = SEQ in spec.columns
         counts = control.spark.createDataFrame(
-            list((version["run_counts"] or {}).items()), "batch_id long, row_count long")
+            [(run if batched else None, n) for run, n in (version["run_counts"] or {}).items()],
+            "batch_id long, row_count long")
         control.log_runs(f"merge_{spec.name}", spec.name, version["committed_at"],
                          dt.datetime.now(), counts)
     control.save_checkpoint(spec.name, version["data_mark"])
@@ -120,6 +123,8 @@ def _merge_table(spark: SparkSession, feeds: Feeds, store: TableStore, control:
     bad = sorted(r[SEQ] for r in runs if r["_bad"])
     first_bad = bad[0] if bad else None
     ok_runs = sorted(r[SEQ] for r in runs if first_bad is None or r[SEQ] < first_bad)
+    if not batched and not runs:
+        ok_runs = [0]  # an empty lookup is a delivery too
     if ok_runs:
         ok = rows.filter(F.col(SEQ) < first_bad) if (batched and first_bad is not None) else rows
         merged = upsert(target, ok, spec.keys, spec.policy, spec.version).drop("_action")
@@ -150,27 +155,29 @@ def _merge_table(spark: SparkSession, feeds: Feeds, store: TableStore, control:
 
 def nightly_bronze_load(spark: SparkSession, source_root: str, store_root: str,
                         now: dt.datetime | None = None, until_batch: int | None = None,
-                        stop_after: Callable[[str], bool] | None = None) -> DataFrame:
+                        stop_after: Callable[[str], bool] | None = None,
+                        tables: Collection[str] = tuple(BRONZE)) -> DataFrame:
     """Stage and merge every pending extraction run into all 24 bronze tables.
 
     ``until_batch`` limits the load to runs up to that id (a partial catch-up);
     ``stop_after(table)`` may return True to stop after a table, as an
-    operator would. Returns one row per bronze table with its row count and
-    data mark. Staging rejects are appended to the error log.
+    operator would; ``tables`` limits it to some tables. Returns one row per
+    bronze table with its row count and data mark. Staging rejects are appended to the error log.
     """
     now = now or dt.datetime.now()
     feeds = Feeds(spark, source_root)
     store = TableStore(spark, store_root)
     control = Control(store)
     start = dt.datetime.now()
-    staged = {f: stage(feeds[f], f) for f in DOC_FEEDS}
-    for f in DOC_FEEDS:
+    specs = [spec for spec in BRONZE.values() if spec.name in tables]
+    staged = {f: stage(feeds[f], f) for f in DOC_FEEDS if f in {spec.feed for spec in specs}}
+    for f in staged:
         rejects = quarantine(feeds[f], f)
         if until_batch is not None:
             rejects = rejects.filter(F.col(SEQ) <= until_batch)
         control.log_rejects(rejects, f"staging.{f}")
     control.log_runs("stage_feeds", None, start, dt.datetime.now(), row_count=None)
-    for spec in BRONZE.values():
+    for spec in specs:
         merge_table(spark, feeds, store, control, spec, staged.get(spec.feed), now, until_batch)
         if stop_after is not None and stop_after(spec.name):
             break

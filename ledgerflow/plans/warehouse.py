@@ -5,7 +5,7 @@ current bronze state, silver lines, gold dimensions and facts, inventory
 and reports. Each property builds a DataFrame once and reuses it, so a job
 that needs several layers shares their plans (and Spark reuses identical
 exchanges within one query). Nothing is executed until a job writes or
-collects its result.
+collects its result, except with ``reuse``, which writes shared layers at once.
 """
 
 from __future__ import annotations
@@ -121,11 +121,11 @@ class Warehouse:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return gold.dim_customer(self.current(()))
+        return gold.dim_customer(self._docs(()))
 
     @cached_property
     def dim_item(self) -> DataFrame:
-        return gold.dim_item(self.current(()))
+        return gold.dim_item(self._docs(()))
 
     @cached_property
     def dim_date(self) -> DataFrame:

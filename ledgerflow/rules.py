@@ -42,6 +42,9 @@ CREDIT_LABEL, CREDIT_PREFIX = "Credit", "CN "
 # A missing header version counts as this moment when versions are compared.
 VERSION_FLOOR = dt.datetime(1900, 1, 1)
 
+# Extraction runs are numbered by day; run 1 took place on the day after this one.
+FIRST_RUN_EVE = dt.date(2022, 12, 31)
+
 
 @dataclass(frozen=True)
 class Rules:

@@ -43,13 +43,10 @@ CHECKPOINTS = T.StructType([
     T.StructField("updated_at", T.TimestampNTZType()),
 ])
 LINEAGE = T.StructType([
-    T.StructField("mapping_id", T.IntegerType()),
-    T.StructField("source_name", T.StringType()),
-    T.StructField("source_type", T.StringType()),
-    T.StructField("target_schema", T.StringType()),
-    T.StructField("target_table", T.StringType()),
-    T.StructField("notes", T.StringType()),
-    T.StructField("created_at", T.TimestampNTZType()),
+    T.StructField("target", T.StringType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("rule", T.StringType()),
+    T.StructField("recorded_at", T.TimestampNTZType()),
 ])
 
 RUN_LOG_TABLE = "control.run_log"
@@ -145,11 +142,10 @@ class Control:
             "source_table", "last_load_date", "last_key")
 
     # lineage ---------------------------------------------------------------
-    def record_lineage(self, rows: list[tuple[str, str, str, str, str]]) -> DataFrame:
-        """Append lineage rows ``(source_name, source_type, target_schema, target_table, notes)``."""
+    def record_lineage(self, edges: list[tuple[str, str, str]]) -> DataFrame:
+        """Append lineage edges ``(target, source, rule)``, each table named with its layer."""
         now = dt.datetime.now()
-        data = [(i + 1, *r, now) for i, r in enumerate(rows)]
-        df = self.spark.createDataFrame(data, LINEAGE)
+        df = self.spark.createDataFrame([(*edge, now) for edge in edges], LINEAGE)
         self.store.append(LINEAGE_TABLE, df.coalesce(1))
         return df
 
@@ -181,16 +177,9 @@ GOLD_SOURCES = {
 }
 
 
-def lineage_rows() -> list[tuple[str, str, str, str, str]]:
-    """Source-to-target lineage of every bronze, silver and gold table, from the registry."""
-    rows = []
-    for spec in BRONZE.values():
-        what = spec.kind or spec.list_name or "all rows"
-        rows.append((spec.feed, "extract", "bronze", spec.name,
-                     f"{spec.policy} upsert on {', '.join(spec.keys)} ({what})"))
-    for target, sources in SILVER_SOURCES.items():
-        rows.append((", ".join(f"bronze.{s}" for s in sources), "table", "silver", target,
-                     "full refresh"))
-    for target, sources in GOLD_SOURCES.items():
-        rows.append((", ".join(sources), "table", "gold", target, "full refresh"))
-    return rows
+def lineage_edges() -> list[tuple[str, str, str]]:
+    """Target, source and rule for every table that a bronze, silver or gold table reads."""
+    bronze = [(f"bronze.{s.name}", s.feed, f"{s.policy} upsert on {', '.join(s.keys)}") for s in BRONZE.values()]
+    silver = [(f"silver.{t}", f"bronze.{s}", "full refresh") for t, sources in SILVER_SOURCES.items() for s in sources]
+    gold = [(f"gold.{t}", s, "full refresh") for t, sources in GOLD_SOURCES.items() for s in sources]
+    return bronze + silver + gold
