@@ -3,9 +3,8 @@
 A job that reads one derived table several times (the current state under
 three silver builders, the sales lines under the fact and the calendar)
 materialises it once in the cluster's shared checkpoint folder, named by
-``spark.checkpoint.dir``. The folder is read from the session; it is set here
-only when the session names none (local runs and tests), next to the SQL
-warehouse directory. Checkpoints are reliable, so a lost executor does not
+``spark.checkpoint.dir``. The folder is read from the session; only a session on
+a single machine may name none, and then the SQL warehouse directory serves. Checkpoints are reliable, so a lost executor does not
 lose them.
 """
 
@@ -16,15 +15,23 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all machines of the session can write to and read.
+
+    A cluster has to name it, since a default folder would lie on each machine's own disk.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not named and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+    return (named or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
-    sc.setCheckpointDir(f"{base.rstrip('/')}/ledgerflow-{uuid.uuid4().hex[:8]}")
+    sc.setCheckpointDir(f"{shared_folder(spark)}/ledgerflow-{uuid.uuid4().hex[:8]}")
     return sc.getCheckpointDir()
 
 

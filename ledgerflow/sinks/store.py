@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.sinks.checkpoints import shared_folder
+
 MANIFEST = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("path", T.StringType()),
@@ -72,6 +74,18 @@ class TableStore:
         ).select("table_name", "v.*")
         return {r["table_name"]: r.asDict() for r in latest.collect()}
 
+    def superseded(self) -> DataFrame:
+        """Committed versions (``table_name``, ``path``, ``committed_at``) that no table reads any more.
+
+        Nothing is deleted here; an operator can remove these folders once no
+        running query uses them.
+        """
+        current = self.spark.createDataFrame([(v["path"],) for v in self.versions().values()], "path string")
+        committed = self._manifest()
+        if committed is None:
+            committed = self.spark.createDataFrame([], MANIFEST)
+        return committed.join(current, "path", "left_anti").select("table_name", "path", "committed_at")
+
     def exists(self, name: str) -> bool:
         return name in self.versions()
 
@@ -172,11 +186,5 @@ def _location(spark: SparkSession, name: str) -> str | None:
 
 
 def default_root(spark: SparkSession, name: str = "ledgerflow") -> str:
-    """A fresh warehouse folder in the session's shared storage.
-
-    Uses ``spark.checkpoint.dir`` when the cluster names one, else the SQL
-    warehouse directory.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(
-        "spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh warehouse folder in the session's shared storage."""
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"

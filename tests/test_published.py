@@ -2,6 +2,7 @@
 
 import datetime as dt
 from decimal import Decimal as D
+from types import SimpleNamespace
 
 import pytest
 
@@ -10,6 +11,7 @@ from conftest import bag
 from ledgerflow.operators import customers
 from ledgerflow.plans import extracts, fact_months, jobs, loads, publishing
 from ledgerflow.plans.warehouse import Warehouse
+from ledgerflow.sinks.checkpoints import shared_folder
 from ledgerflow.sinks.control import Control
 from ledgerflow.sinks.store import TableStore
 
@@ -85,8 +87,21 @@ def test_published_tables_change_together_or_not_at_all(spark, scratch):
     for _ in range(2):
         assert bag(publishing.store_findings(spark, audits, store.root).collect()) == bag([("balances", 1), ("nothing", 0)])
     assert store.read("quality.balances").count() == 2 and store.read("quality.nothing").count() == 0
+    assert bag(store.superseded().select("table_name").collect()) == bag([("quality.balances",), ("quality.nothing",)])
     before = store.versions()
     with pytest.raises(Exception, match="missing"):
         publishing.store_findings(spark, audits | {"broken": lambda: compared.select("missing")}, store.root)
     assert store.versions() == before
     assert Control(store).run_log().filter("status = 'failed' AND table_name = 'quality.broken'").count() == 1
+
+
+def test_cluster_without_a_shared_folder_is_refused():
+    def session(master, folder=None):
+        settings = {"spark.checkpoint.dir": folder, "spark.sql.warehouse.dir": "/made-up/warehouse"}
+        return SimpleNamespace(conf=SimpleNamespace(get=lambda name, default=None: settings[name] or default),
+                               sparkContext=SimpleNamespace(master=master))
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session("spark://made-up:7077"))
+    assert shared_folder(session("spark://made-up:7077", "s3a://made-up/shared/")) == "s3a://made-up/shared"
+    assert shared_folder(session("local[4]")) == "/made-up/warehouse"
