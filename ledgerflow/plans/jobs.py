@@ -19,6 +19,7 @@ from ledgerflow.operators.upsert import SEQ
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.schemas import BRONZE
 from ledgerflow.sources.extract import changed_since
+from ledgerflow.sources.feeds import feed_pattern
 
 # -- staging and quality -------------------------------------------------------------------
 
@@ -79,8 +80,11 @@ def goods_return_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_profit_center_sheet(spark: SparkSession, root: str) -> DataFrame:
-    """The profit-centre spreadsheet with its cells cleaned."""
-    return Warehouse(spark, root).profit_center_sheet
+    """The profit-centre spreadsheet with its cells cleaned, stored as a bronze table."""
+    from ledgerflow.plans import publishing
+    from ledgerflow.sinks.store import default_root
+
+    return publishing.store_profit_centers(spark, root, default_root(spark))
 
 
 def orphan_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -201,8 +205,11 @@ def silver_transfers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purchases_with_goods_returns(spark: SparkSession, root: str) -> DataFrame:
-    """Silver purchases plus open, live goods returns as a negative branch."""
-    return Warehouse(spark, root).silver_purchases(goods_returns=True)
+    """Silver purchases plus open, live goods returns as a negative branch, stored as a silver table."""
+    from ledgerflow.plans import publishing
+    from ledgerflow.sinks.store import default_root
+
+    return publishing.store_purchases_with_goods_returns(spark, root, default_root(spark))
 
 
 def sales_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -505,15 +512,6 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return loads.refresh_warehouse(spark, root, store_root)
 
 
-def feed_pattern(root: str, feed: str) -> str:
-    """A glob matching a feed's files, as a file stream source expects.
-
-    It matches ``<feed>.parquet`` whether that is one file or a folder of
-    files, and the same pattern picks up new files landing under it.
-    """
-    return f"{root.rstrip('/')}/{feed}.parque[t]"
-
-
 def stream_document_upserts(spark: SparkSession, root: str) -> DataFrame:
     """Current headers of every kind, kept by a stream over the header runs."""
     from ledgerflow.sinks.store import default_root
@@ -537,8 +535,7 @@ def stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     from ledgerflow.sinks.store import default_root
     from ledgerflow.streaming import daily_sales
 
-    return daily_sales.stream_daily_sales(spark, root, default_root(spark),
-                                          source=feed_pattern(root, "doc_headers"))
+    return daily_sales.stream_daily_sales(spark, root, default_root(spark))
 
 
 def create_warehouse_layers(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Publishing results: the reports for dashboards, and the findings of the data-quality audits.
+"""Publishing results: the reports for dashboards, the findings of the data-quality audits, and single tables.
 
 Each set is built from one state of the extract and stored whole. All its tables
 become current in one commit, so readers keep the previous set until the new one is
@@ -76,3 +76,22 @@ def store_findings(spark: SparkSession, audits: Mapping[str, Callable[[], DataFr
 
     stored = publish(TableStore(spark, store_root), "run_quality_audits", "quality", audits, findings)
     return spark.createDataFrame([(name, n) for name, (_, n) in stored.items()], "audit string, findings bigint")
+
+
+def store_profit_centers(spark: SparkSession, source_root: str, store_root: str) -> DataFrame:
+    """Replace the bronze profit-centre table with the cleaned sheet; returns it as stored."""
+    stored = publish(TableStore(spark, store_root), "ingest_profit_center_sheet", "bronze", {
+        "profit_centers": lambda: Warehouse(spark, source_root).profit_center_sheet})
+    return stored["profit_centers"][0]
+
+
+def store_purchases_with_goods_returns(spark: SparkSession, source_root: str, store_root: str) -> DataFrame:
+    """Rebuild the silver purchases with their goods returns; returns them as stored.
+
+    The stored rows also carry ``load_date``, one time for all.
+    """
+    now = F.lit(dt.datetime.now()).cast("timestamp_ntz")
+    stored = publish(TableStore(spark, store_root), "purchases_with_goods_returns", "silver", {
+        "purchases_with_goods_returns": lambda: Warehouse(spark, source_root).silver_purchases(
+            goods_returns=True).withColumn("load_date", now)})
+    return stored["purchases_with_goods_returns"][0].drop("load_date")
