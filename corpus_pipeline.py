@@ -24,9 +24,13 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
+    """Keep the document with the smallest id of each class of near duplicates.
+
+    Rows without an id can't be told apart, so all of them stay.
+    """
     classes = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
-    return docs.join(classes.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    first = docs.join(classes.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    return first.select(*docs.columns).union(docs.filter(F.col("doc_id").isNull()))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -109,11 +109,12 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     takes part of it, ``text`` is cut to those words. Options are those of :func:`mix`.
     """
     pieces, sizes = mix(docs, **options)
-    taken = pieces.groupBy("doc_id", "turn").agg(F.max("word_to").alias("_words")).join(
-        sizes.select("doc_id", "size"), "doc_id").select("doc_id", "_words", "size")
+    taken = pieces.groupBy("doc_id", "turn").agg(F.max("word_to").alias("_words"))
+    sizes = sizes.select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"))
+    taken = taken.join(sizes, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("doc_id")
     # a turn always begins with a document's first word; what follows the last word taken is cut off
     indent = F.when(F.col("text").rlike(r"^[ \t-\r]"), 1).otherwise(0)
     rest = F.element_at(F.split("text", r"[ \t-\r]+", (F.col("_words") + 1 + indent).cast("int")), -1)
     head = F.col("text").substr(F.lit(1), F.length("text") - F.length(rest))
-    return docs.join(taken, "doc_id").withColumn(
-        "text", F.when(F.col("_words") < F.col("size"), head).otherwise(F.col("text"))).select(*docs.columns)
+    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn(
+        "text", F.when(F.col("_words") < F.col("_size"), head).otherwise(F.col("text"))).select(*docs.columns)

@@ -84,3 +84,14 @@ def test_pages_tokens_and_urls_keep_every_row(spark, docs):
     from ledgerflow.llm.queries import default_vocabulary
     back = bpe.decode_ids(bpe.encode_texts(docs, default_vocabulary()), default_vocabulary()).collect()
     assert all(r["decoded"] == (r["text"] or "") for r in back) and len(back) == len(ROWS)
+
+
+def test_rows_without_an_id_stay(spark):
+    from corpus_pipeline import keep_one_of_each
+
+    rows = [(None, "one text of five words", "a"), (None, "one text of five words", "a"), (1, "one text of five words", "a"),
+            (2, "one text of five words", "a"), (3, "quite another text stands here", "b")]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    assert sorted(r["doc_id"] or 0 for r in keep_one_of_each(spark, frame, "").collect()) == [0, 0, 1, 3]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows[1:], frame.schema), slots=8)
+    assert None in {r["doc_id"] for r in mixed.collect()}
