@@ -1,11 +1,11 @@
 """Main text of web pages, without what a site repeats on its pages.
 
 Every element's subtree is hashed: its tag, class and id, its text and its
-children. Spark counts on how many pages of a host each subtree occurs; those that
-most pages of a host share are its template and are deleted, as are the elements
-that mark themselves as menus, adverts, forms and the like, which also settles hosts
-of few pages. What is left of the page's article, or of the whole page if it marks
-none, is its text.
+children. Spark counts on how many different pages of a host each subtree occurs,
+where copies of a page count once; those that most of them share are its template
+and are deleted, as are the elements that mark themselves as menus, adverts, forms
+and the like, which also settles hosts of few pages. What is left of the page's
+article, or of the whole page if it marks none, is its text.
 """
 
 from __future__ import annotations
@@ -125,10 +125,11 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     return elements, out
 
 
-def template_candidates(page: str) -> set[int]:
-    """Digests of the page's subtrees that hold text and aren't set aside anyway."""
-    elements, _ = parse(page)
-    return {e.digest for e in elements[1:] if e.parts and not e.aside and e.tag not in INLINE and e.tag not in ("html", "body", "main", "article")}
+def template_candidates(page: str) -> tuple[int, set[int]]:
+    """A digest of the page's text, and those of its subtrees that hold text and aren't set aside anyway."""
+    elements, texts = parse(page)
+    content = xxhash.xxh3_64_intdigest(_left(elements, texts, frozenset()).encode("utf-8", "replace")) - (1 << 63)
+    return content, {e.digest for e in elements[1:] if e.parts and not e.aside and e.tag not in INLINE and e.tag not in ("html", "body", "main", "article")}
 
 
 def main_text(page: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
@@ -136,7 +137,10 @@ def main_text(page: str | None, template: frozenset[int] | set[int] = frozenset(
 
     White space within a block becomes one space, and so do the ends of blocks.
     """
-    elements, texts = parse(page or "")
+    return _left(*parse(page or ""), template)
+
+
+def _left(elements: list[Element], texts: list[tuple[int, str]], template: frozenset[int] | set[int]) -> str:
     dropped = [False] * len(elements)
     for i, e in enumerate(elements[1:], 1):
         dropped[i] = dropped[e.parent] or e.aside or e.digest in template
@@ -147,20 +151,25 @@ def main_text(page: str | None, template: frozenset[int] | set[int] = frozenset(
 def site_templates(pages: DataFrame, share: float, least_pages: int) -> DataFrame:
     """``host`` and ``template``, the digests on at least ``share`` of its pages and ``least_pages`` pages.
 
+    Pages of a host with the same text count as one, or the parts of an article that
+    stands under many urls would pass for template.
     A page has few subtrees, so few can be on a given share of pages: the array is
     bounded by the mean number of subtrees of a page, divided by ``share``.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, digests = [], []
+            hosts, contents, digests = [], [], []
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = [None, *template_candidates(page.as_py() or "")]
-                hosts += [host] * len(found)
-                digests += found
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(digests, pa.int64())], ["host", "digest"])
-
-    counts = materialize(pages.select("host", "html").mapInArrow(hashed, "host string, digest bigint").groupBy("host", "digest").count())
+                content, found = template_candidates(page.as_py() or "")
+                hosts += [host] * (len(found) + 1)
+                contents += [content] * (len(found) + 1)
+                digests += [None, *found]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hosts, pa.string()), pa.array(contents, pa.int64()), pa.array(digests, pa.int64())], ["host", "content", "digest"])
+
+    subtrees = pages.select("host", "html").mapInArrow(hashed, "host string, content bigint, digest bigint").distinct()
+    counts = materialize(subtrees.groupBy("host", "digest").count())
     sizes = counts.filter("digest IS NULL").select("host", F.col("count").alias("pages"))
     common = counts.filter(F.col("digest").isNotNull() & (F.col("count") >= least_pages)).join(sizes, "host").filter(
         F.col("count") >= F.col("pages") * share)
@@ -171,7 +180,7 @@ def extract_text(pages: DataFrame, share: float = 0.5, least_pages: int = 10) ->
     """``pages`` with ``text``, the main text of ``html``.
 
     ``pages`` has ``url`` and ``html``. A subtree on at least ``share`` of a host's
-    pages, and on ``least_pages``, is template. Null urls share one nameless host. Null
+    different pages, and on ``least_pages``, is template. Null urls share one nameless host. Null
     and empty pages have an empty text. A column named ``text`` is replaced.
     """
     hosted = pages.drop("text").withColumn("_host", url_host("url"))

@@ -86,6 +86,14 @@ def test_pages_tokens_and_urls_keep_every_row(spark, docs):
     assert all(r["decoded"] == (r["text"] or "") for r in back) and len(back) == len(ROWS)
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    copy = "<div>Same on all</div><article><h1>Title</h1><p>First part.</p><p>Second part.</p></article>"
+    rows = [(i, f"http://a.org/{i}", copy) for i in range(30)] + [(i, None, copy) for i in range(30, 50)]
+    rows += [(i, f"http://a.org/{i}", f"<article><div>Same on all</div><p>page {i}</p></article>") for i in range(50, 62)]
+    got = {r["page_id"]: r["text"] for r in pages.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: "Title First part. Second part." if i < 50 else f"page {i}" for i in range(62)}
+
+
 def test_rows_without_an_id_stay(spark):
     from corpus_pipeline import keep_one_of_each
 
