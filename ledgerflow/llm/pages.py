@@ -28,13 +28,15 @@ TOKEN = regex.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\
 ATTRIBUTE = regex.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", regex.I)
 # elements without content, elements whose content is no markup, and elements that don't break a block
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("script style noscript template textarea title iframe svg math object".split())
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meta link q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+RAW = frozenset("script style noscript template textarea title iframe svg object".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark math meta mfrac mi mn mo mrow ms msqrt mstyle msub msubsup msup mtext link q rp rt ruby s samp semantics small span strike strong sub sup time tt u var wbr".split())
 # elements that a start tag of the same group ends
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ASIDE_TAGS = RAW | frozenset("nav aside footer form button select dialog menu head".split())
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert alertdialog menu menubar toolbar".split())
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent notice notices alert popup modal newsletter subscribe signup login menu menus nav navbar navigation breadcrumb breadcrumbs sidebar footer comment comments reply replies disqus share sharing social related widget pagination pager toolbar".split())
+# elements that never wrap a page, however much text they hold
+LISTS = frozenset("nav aside footer button select dialog menu".split())
 SITE_NAMES = frozenset("header masthead topbar".split())
 
 
@@ -112,7 +114,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             close(depth)
         given = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(token[3])} if "=" in token[3] else {}
         above = elements[open_now[-1]]
-        elements.append(Element(tag, open_now[-1], above.aside or marks_aside(tag, given, above.in_article),
+        elements.append(Element(tag, open_now[-1], marks_aside(tag, given, above.in_article),
                                 above.in_article or tag == "article", f"{tag} {given.get('class', '')} {given.get('id', '')}"))
         open_now.append(len(elements) - 1)
         if tag in RAW and not token[3].endswith("/"):
@@ -122,9 +124,42 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     # what looks like a tag that the page's end cuts off isn't text
     text(regex.sub(r"<[a-zA-Z/!][^>]*\Z", "", page[at:]))
     close(1)
+    _set_aside(elements, out)
     return elements, out
 
 
+def _set_aside(elements: list[Element], texts: list[tuple[int, str]]) -> None:
+    """Pass the marks of aside elements on to all that they hold, except of those that wrap the page's main part.
+
+    If no article stands outside marked elements, one that holds an article longer
+    than all unmarked text is a wrapper, such as a form around the whole page. So is
+    one without an article that holds most of the page's text.
+    """
+    held, article = [0] * len(elements), [0] * len(elements)
+    for i, piece in texts:
+        held[i] += len(piece.strip())
+    for i in range(len(elements) - 1, 0, -1):
+        e = elements[i]
+        if e.tag == "article":
+            article[i] = held[i]
+        held[e.parent] += held[i]
+        article[e.parent] = max(article[e.parent], article[i])
+    while True:
+        outermost = [0] * len(elements)
+        for i, e in enumerate(elements[1:], 1):
+            outermost[i] = outermost[e.parent] or (i if e.aside else 0)
+        marked = [i for i, o in enumerate(outermost) if i and i == o]
+        if not marked or any(e.tag == "article" and held[i] and not outermost[i] for i, e in enumerate(elements)):
+            break
+        most = max(marked, key=lambda i: (article[i], held[i]))
+        unmarked = held[0] - sum(held[i] for i in marked)
+        if not (article[most] > unmarked if article[most] else held[most] * 2 > held[0] and elements[most].tag not in LISTS):
+            break
+        elements[most].aside = False
+    for e, o in zip(elements, outermost):
+        e.aside = o > 0
+
+
 def template_candidates(page: str) -> tuple[int, set[int]]:
     """A digest of the page's text, and those of its subtrees that hold text and aren't set aside anyway."""
     elements, texts = parse(page)

@@ -56,6 +56,17 @@ def test_page_text_without_what_surrounds_it():
     assert pages.main_text(None) == pages.main_text("") == ""
 
 
+def test_what_wraps_the_article_is_not_aside():
+    article = "<article><h1>Tom</h1><p>One <math><mi>x</mi><mo>=</mo><mn>2</mn></math> two.</p><div class=comments>nice!</div></article>"
+    around = f"<nav>a long menu of many words</nav>{article}<footer>foot</footer>"
+    for page in (f"<body><form action='/'>{around}</form>", f"<div>Site</div><div class='content-sidebar'>{around}</div>",
+                 f"<form><div class='content-sidebar'>{around}</div></form>"):
+        assert pages.main_text(page) == "Tom One x=2 two."
+    assert pages.main_text("<form><nav>menu</nav><h1>Tom</h1><p>One two three.</p></form>") == "Tom One two three."
+    # comments that are articles themselves don't replace the text they stand under
+    assert pages.main_text("<div>A text of some words</div><div class=comments><article>nice!</article><article>so true!</article></div>") == "A text of some words"
+
+
 def test_units_are_cut_alike_inside_other_text():
     passage = " ".join(f"word{i * 7 % 61}" for i in range(60))
     alone, inside = passages.units(passage)[3], passages.units(f"Before it stands this, {passage} and after it that.")[3]
