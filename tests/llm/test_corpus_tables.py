@@ -37,6 +37,17 @@ def test_repeated_passages_leave_and_offsets_stay(docs):
     assert got[2]["count"] is None and got[5]["text"] == ROWS[4][1]
 
 
+def test_passages_inside_lines_leave_whole(spark):
+    rng = np.random.default_rng(4)
+    words = lambda n: " ".join(f"w{i}" for i in rng.integers(0, 10 ** 6, n))
+    copied = [words(51) for _ in range(300)]
+    rows = [(i, f"{words(20)} {p} {words(20)}") for i, p in enumerate(copied)]
+    around = [(words(20), words(20)) for _ in copied]
+    rows += [(1000 + i, f"{a} {p} {b}") for i, (p, (a, b)) in enumerate(zip(copied, around))]
+    got = {r["doc_id"]: r["text"] for r in passages.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == dict(rows[:300]) | {1000 + i: f"{a} {b}" for i, (a, b) in enumerate(around)}
+
+
 def test_mix_reaches_targets(docs):
     pieces, sizes = mixing.mix(docs, slots=64)
     taken = {r["doc_id"]: r["n"] for r in pieces.groupBy("doc_id").agg(F.sum(F.col("word_to") - F.col("word_from")).alias("n")).collect()}
