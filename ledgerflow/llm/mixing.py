@@ -103,18 +103,20 @@ def _few(targets: DataFrame, most: int = 100_000) -> bool:
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` as the mix takes them, with their own columns.
+    """The rows of ``docs`` as the mix takes them, in its order and with their own columns.
 
     A document is returned once for each turn in which it is taken; where a turn
-    takes part of it, ``text`` is cut to those words. Options are those of :func:`mix`.
+    takes part of it, ``text`` is cut to those words. Rows are sorted by the slot in
+    which they begin, within and across partitions. Options are those of :func:`mix`.
     """
     pieces, sizes = mix(docs, **options)
-    taken = pieces.groupBy("doc_id", "turn").agg(F.max("word_to").alias("_words"))
+    taken = pieces.groupBy("doc_id", "turn").agg(F.max("word_to").alias("_words"), F.min(F.struct("word_from", "position"))["position"].alias("_position"))
     sizes = sizes.select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"))
     taken = taken.join(sizes, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("doc_id")
     # a turn always begins with a document's first word; what follows the last word taken is cut off
     indent = F.when(F.col("text").rlike(r"^[ \t-\r]"), 1).otherwise(0)
     rest = F.element_at(F.split("text", r"[ \t-\r]+", (F.col("_words") + 1 + indent).cast("int")), -1)
     head = F.col("text").substr(F.lit(1), F.length("text") - F.length(rest))
-    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn(
-        "text", F.when(F.col("_words") < F.col("_size"), head).otherwise(F.col("text"))).select(*docs.columns)
+    mixed = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn(
+        "text", F.when(F.col("_words") < F.col("_size"), head).otherwise(F.col("text")))
+    return mixed.repartitionByRange("_position", "_id").sortWithinPartitions("_position", "_id").select(*docs.columns)

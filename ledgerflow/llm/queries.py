@@ -32,9 +32,9 @@ def default_vocabulary() -> Path:
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document a mix of one and a half times the corpus takes."""
+    """How many words of each document a mix of one and a half times the corpus takes, and in which slot it first stands."""
     pieces, documents = mixing.mix(table(spark, folder, "documents"))
-    taken = pieces.groupBy("doc_id").agg(F.sum(F.col("word_to") - F.col("word_from")).alias("taken"))
+    taken = pieces.groupBy("doc_id").agg(F.sum(F.col("word_to") - F.col("word_from")).alias("taken"), F.min("position").alias("position"))
     return documents.join(taken, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
 
 

@@ -60,6 +60,13 @@ def test_mix_reaches_targets(docs):
     assert mixed.agg(F.sum(mixing.word_count("text"))).first()[0] == sum(taken.values())
 
 
+def test_mix_alternates_between_sources(spark):
+    rows = [(i, "ten words " * 5, "a" if i < 200 else "b") for i in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    sources = [r["source"] for r in mixing.mixed_documents(frame, weights=(1, 1), share=1.0, slots=400).collect()]
+    assert len(sources) == 400 and all(8 <= sources[i:i + 20].count("a") <= 12 for i in range(0, 400, 20))
+
+
 def test_shards_have_near_equal_bytes(spark):
     rows = spark.range(3000).select("id", F.when(F.col("id") % 3 > 0, "en").alias("lang"), (F.col("id") % 50 + 1).alias("bytes"))
     got = kd_shards.kd_shards(rows, {"lang": kd_shards.text_position("lang")}, F.col("bytes"), 7, "id").toPandas()
