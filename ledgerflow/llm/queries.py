@@ -9,12 +9,14 @@ compared without moving the corpus.
 from __future__ import annotations
 
 import os
+import string
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, embedding_dedup, kd_shards, mixing, nearest, pages, passages, quality, simhash, url_rules
+from ledgerflow.llm import (
+    alignment, bpe, embedding_dedup, kd_shards, language, manifest, mixing, nearest, pages, passages, quality, simhash, url_rules)
 
 URL_RULES = [
     ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -96,3 +98,33 @@ def tokenize_documents(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.decode_ids(encoded, vocabulary).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; every third document is held out from training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    net = language.fit(docs.filter(~quality.held_out()))
+    return language.identify(docs.select("doc_id", "text"), net).select(
+        "doc_id", quality.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def align_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies overlap in every document, and how usual its links are in the corpus."""
+    vocabulary = default_vocabulary()
+    aligned = alignment.align_texts(
+        table(spark, folder, "documents").select("doc_id", "text"), vocabulary, vocabulary.with_name("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def verify_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Proof of every document against the dataset's root, after every fifth one by checksum lost its capitals."""
+    docs = table(spark, folder, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    recorded = manifest.row_digest(*fields, F.col("text"))
+    proved = manifest.manifest(docs, "source", "doc_id", recorded, F.when(changed, manifest.row_digest(*fields, lowered)).otherwise(recorded))
+    return proved.select("doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
