@@ -14,9 +14,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -33,7 +32,7 @@ from ledgerflow.sinks.checkpoints import materialize
 
 # neither vocabulary joins a space to what stands before it, unless that is white space too
 GAP = re.compile(r"(?<=\S) (?!\Z)")
-BLOCK_BYTES, JOINED_WORDS, SLICE_WORDS, WIDE_GROUP = 16 << 20, 500, 1 << 18, 1 << 12
+BLOCK_BYTES, READ_WORDS, JOINED_WORDS, SLICE_WORDS, WIDE_GROUP = 8 << 20, 30_000, 500, 1 << 16, 1 << 12
 
 
 def coalesce_intervals(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -68,9 +67,10 @@ class Aligner:
         self.signed = np.array([[f"{i}{sign}" for sign in ",|;"] for i in range(max(len(self.a_bytes), len(self.b_bytes)))], object)
         self.a_length, self.b_length = (np.array(list(map(len, t)), np.int64) for t in (self.a_bytes, self.b_bytes))
 
-    def read_a(self, texts: Sequence[str]) -> list[list[int]]:
-        """A ids of a space and each text."""
-        return [r.ids for r in self.a.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
+    def read(self, text: str) -> tuple[list[int], list[int]]:
+        """Ids of a space and ``text`` in both vocabularies."""
+        (a,) = self.a.encode_batch_fast([f" {text}"], add_special_tokens=False)
+        return a.ids, self.b.encode(text)
 
     def spells(self, text: str, a: Sequence[int], b: Sequence[int]) -> bool:
         """Whether both readings spell a space and ``text`` byte for byte."""
@@ -118,17 +118,20 @@ class Aligner:
 class Words:
     """What both vocabularies make of some words, by word: numbers of tokens, groups and links, groups as text, and links.
 
-    The links of word i stand in ``pair`` and ``times`` from ``first[i]`` on; a pair is
-    the A id times 2**32 plus the B id.
+    The links of all words stand one after another in ``pair`` and ``times``, ``stored``
+    of them for each word; a pair is the A id times 2**32 plus the B id.
     """
 
     sums: np.ndarray
-    names: list[str | None]
-    first: np.ndarray
+    names: np.ndarray
     stored: np.ndarray
     pair: np.ndarray
     times: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: Sequence[Words]) -> Words:
+        return cls(*(np.concatenate([getattr(p, f.name) for p in parts], axis=-1) for f in fields(cls)))
+
 
 def read_words(aligner: Aligner, words: Sequence[str]) -> Words:
     """Align ``words``, each with a space before it; one that isn't spelt alike by both has no name."""
@@ -137,18 +140,17 @@ def read_words(aligner: Aligner, words: Sequence[str]) -> Words:
     parts = [joined[i:i + JOINED_WORDS] for i in range(0, len(joined), JOINED_WORDS)]
     parts += [[i] for i, is_open in enumerate(ends_open) if is_open]
     order: list[int] = []
-    readings = []
+    readings: list[tuple[np.ndarray, np.ndarray]] = []
     while parts:
-        texts = [" ".join([words[i] for i in part]) for part in parts]
-        again = []
-        for part, text, a, b in zip(parts, texts, aligner.read_a(texts), aligner.b.encode(texts)):
-            if aligner.spells(text, a, b):
-                order += part
-                readings.append((a, b))
-            elif len(part) > 1:
-                again += [[i] for i in part]
-        parts = again
-    a, b = (np.fromiter(chain.from_iterable(r[k] for r in readings), np.int64) for k in (0, 1))
+        part = parts.pop()
+        text = " ".join([words[i] for i in part])
+        a, b = aligner.read(text)
+        if aligner.spells(text, a, b):
+            order += part
+            readings.append((np.array(a, np.int64), np.array(b, np.int64)))
+        elif len(part) > 1:
+            parts += [[i] for i in part]
+    a, b = (np.concatenate([r[k] for r in readings]) if readings else np.zeros(0, np.int64) for k in (0, 1))
     a_group, b_group, at = aligner.groups(a, b)
     lengths = np.array([len(words[i].encode()) + 1 for i in order], np.int64)
     of_group = np.array(order, np.int64)[np.searchsorted(np.cumsum(lengths), at, side="right")] if len(at) else at
@@ -158,22 +160,22 @@ def read_words(aligner: Aligner, words: Sequence[str]) -> Words:
     of_link = of_group[group]
     by_word = np.argsort(of_link, kind="stable")
     stored = np.bincount(of_link, minlength=len(words))
-    names: list[str | None] = [None] * len(words)
+    names = np.full(len(words), None, object)
     text = aligner.written(a, b, a_group, b_group)
     end = 0
     for i, n in zip(order, (sums[0] + sums[1])[order].tolist()):
         names[i] = "".join(text[end:end + n])
         end += n
-    return Words(sums, names, np.cumsum(stored) - stored, stored, (x << 32 | y)[by_word], times[by_word])
+    return Words(sums, names, stored, (x << 32 | y)[by_word], times[by_word])
 
 
 def align_block(aligner: Aligner, texts: Sequence[str | None]) -> Iterator[list[pa.Array]]:
     """The columns of ``ALIGNED`` for all ``texts``, some rows at a time."""
     seen: dict[str, int] = {}
     docs = [np.array([seen.setdefault(w, len(seen)) for w in cut(t)], np.int64) if t else np.zeros(0, np.int64) for t in texts]
-    words = read_words(aligner, list(seen))
-    names = np.array([n or "" for n in words.names], object)
-    spelt = np.array([n is not None for n in words.names], bool)
+    found = list(seen)
+    words = Words.joined([read_words(aligner, found[i:i + READ_WORDS]) for i in range(0, max(1, len(found)), READ_WORDS)])
+    spelt, first = np.not_equal(words.names, None), np.cumsum(words.stored) - words.stored
     distinct, number = np.unique(words.pair, return_inverse=True)
     start = 0
     while start < len(docs):
@@ -188,12 +190,12 @@ def align_block(aligner: Aligner, texts: Sequence[str | None]) -> Iterator[list[
         key, repeats = np.unique(doc * len(seen) + word, return_counts=True)
         doc, word = np.divmod(key, max(1, len(seen)))
         n = words.stored[word]
-        link = expand(words.first[word], n)
+        link = expand(first[word], n)
         key, at = np.unique(np.repeat(doc, n) * len(distinct) + number[link], return_inverse=True)
         times = np.bincount(at, np.repeat(repeats, n) * words.times[link], len(key)).astype(np.int64)
         doc, pair = np.divmod(key, max(1, len(distinct)))
         offsets = pa.array(np.searchsorted(doc, np.arange(len(part) + 1)), pa.int32())
-        yield [*map(pa.array, sums), pa.array(["".join(names[d])[:-1] for d in part], pa.string()),
+        yield [*map(pa.array, sums), pa.array(["".join(words.names[d])[:-1] for d in part], pa.string()),
                pa.ListArray.from_arrays(offsets, distinct[pair]), pa.ListArray.from_arrays(offsets, times)]
         start = end
 

@@ -29,7 +29,7 @@ def docs(spark):
 
 def by_hand(aligner, text):
     """Groups between the offsets at which tokens of both vocabularies end."""
-    a, b = (aligner.read_a([text])[0], aligner.b.encode(text)) if text else ([], [])
+    a, b = aligner.read(text) if text else ([], [])
     if not text or not aligner.spells(text, a, b):
         return []
     ends = [np.cumsum([len(names[i]) for i in ids]).tolist() for ids, names in ((a, aligner.a_bytes), (b, aligner.b_bytes))]
