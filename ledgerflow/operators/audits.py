@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import cast_all, parse_columns
 from ledgerflow.operators.current import header_policy
-from ledgerflow.operators.upsert import SEQ, delivery_history, drop_refused_runs
+from ledgerflow.operators.upsert import REFUSED, SEQ, delivery_history, one_row_per_run, raise_where
 
 KEY_VIOLATIONS = parse_columns(
     "table_name string, batch_id bigint, key_text string, n_rows bigint"
@@ -109,9 +109,13 @@ def twin_lines(lines: DataFrame) -> DataFrame:
 
 
 def stale_deliveries(staged_headers: DataFrame) -> DataFrame:
-    """Header deliveries the merges ignored: not a key's first, and not newer than the stored row."""
+    """Header deliveries the merges ignored: not a key's first, and not newer than the stored row.
+
+    A run that the merges refuse fails the audit as well.
+    """
     keys = ("doc_kind", "doc_entry")
-    rows = drop_refused_runs(staged_headers.drop("extracted_at"), keys, scope=("doc_kind",))
+    per_run = one_row_per_run(staged_headers.drop("extracted_at"), keys)
+    rows = raise_where(per_run, "_refused", f"concat_ws(' ', '{REFUSED}', doc_kind, {SEQ})").drop("_refused")
     hist = delivery_history(rows, keys, header_policy(), version="update_date")
     df = hist.filter(F.col("action") == "ignored").select(
         *keys, SEQ, F.col("version").alias("update_date"), "stored_batch_id",

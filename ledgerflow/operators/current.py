@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.staging import stage, staged_sql
-from ledgerflow.operators.upsert import SEQ, fold_history
+from ledgerflow.operators.upsert import REFUSED_LOOKUP, SEQ, fold_history, raise_where
 from ledgerflow.schemas import (
     FEED_SCHEMAS,
     ALL_HEADER_COLUMNS,
@@ -65,31 +65,26 @@ def current_lines(staged_lines: DataFrame, kinds: Sequence[str] | None = None) -
 
 
 def one_batch(rows: DataFrame, keys: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
-    """Apply a lookup delivered as one batch to an empty table, per ``scope`` value.
+    """A lookup delivered as one batch, one row per ``scope`` value and key; copies count once.
 
-    A batch with a null key, or a key carrying two different rows, is refused
-    whole and leaves the table empty; copies count once. One aggregation per
-    key finds the smallest and greatest row; a window over the (small,
-    fixed-size) lookup then tells whether its batch is valid.
+    A null key, or one with two different rows, fails the job, as a merge refuses such
+    a batch whole.
     """
     payload = [c for c in rows.columns if c not in keys and c not in scope]
     row = "named_struct(" + ", ".join(f"'{c}', `{c}`" for c in payload) + ")"
     per_key = rows.groupBy(*scope, *keys).agg(F.expr(f"min({row})").alias("_lo"),
                                               F.expr(f"max({row})").alias("_hi"))
-    bad = ~F.col("_lo").eqNullSafe(F.col("_hi"))
-    for k in keys:
-        bad = bad | F.col(k).isNull()
-    refused = F.max(bad).over(Window.partitionBy(*scope))
-    kept = per_key.withColumn("_refused", refused).filter(~F.col("_refused"))
-    return kept.selectExpr(*scope, *keys, *[f"_lo.`{c}` AS `{c}`" for c in payload])
+    refused = " OR ".join(["NOT _lo <=> _hi", *(f"`{k}` IS NULL" for k in keys)])
+    where = ", ' ', ".join(f"CAST(`{c}` AS STRING)" for c in (*scope, *keys))
+    checked = raise_where(per_key, refused, f"concat_ws('', '{REFUSED_LOOKUP}', {where})")
+    return checked.selectExpr(*scope, *keys, *[f"_lo.`{c}` AS `{c}`" for c in payload])
 
 
 def current_code_lists(code_lists: DataFrame) -> DataFrame:
     """Every code list as its merge leaves it, keyed ``(list_name, code)``.
 
-    Codes lose trailing spaces. Each list is one batch; a list with a null or
-    repeated code is refused whole and stays empty. All lists share one
-    aggregation.
+    Codes lose trailing spaces. Each list is one batch; a null or repeated code
+    fails the job. All lists share one aggregation.
     """
     rows = code_lists.select("list_name", F.rtrim("code").alias("code"), "name")
     return one_batch(rows, ("code",), scope=("list_name",))

@@ -49,21 +49,29 @@ def with_reject_reason(raw: DataFrame, feed: str) -> DataFrame:
 
 def stage(raw: DataFrame, feed: str) -> DataFrame:
     """Rows that pass staging, trimmed, with exactly the feed's columns and types."""
+    return accepted_rows(with_reject_reason(raw, feed), feed)
+
+
+def accepted_rows(rows: DataFrame, feed: str) -> DataFrame:
+    """The staged shape of rows without a reject reason (:func:`with_reject_reason`)."""
     spec = STAGING[feed]
-    df = with_reject_reason(raw, feed)
     cols = FEED_SCHEMAS[feed].fieldNames()
-    return df.filter(f"{REASON} IS NULL").selectExpr(
+    return rows.filter(f"{REASON} IS NULL").selectExpr(
         *[f"{_trimmed(spec, c)} AS {q(c)}" for c in cols]
     )
 
 
 def quarantine(raw: DataFrame, feed: str, source_table: str | None = None) -> DataFrame:
     """Rows rejected by staging: source table, run, reason and the raw row as JSON."""
-    df = with_reject_reason(raw, feed)
+    return rejected_records(with_reject_reason(raw, feed), feed, source_table)
+
+
+def rejected_records(rows: DataFrame, feed: str, source_table: str | None = None) -> DataFrame:
+    """The quarantine records of rows that carry a reject reason (:func:`with_reject_reason`)."""
     cols = FEED_SCHEMAS[feed].fieldNames()
     fields = ", ".join(f"'{c}', {q(c)}" for c in cols)
     record = f"to_json(named_struct({fields}), {JSON_OPTIONS})"
-    return df.filter(f"{REASON} IS NOT NULL").selectExpr(
+    return rows.filter(f"{REASON} IS NOT NULL").selectExpr(
         f"'{source_table or feed}' AS source_table",
         "CAST(batch_id AS BIGINT) AS batch_id",
         f"{REASON} AS reason",

@@ -36,6 +36,7 @@ from ledgerflow.schemas import NEWER, NEWER_STRICT, OVERWRITE
 
 SEQ = "batch_id"
 REFUSED = "null key, or two different rows for one key, in run "
+REFUSED_LOOKUP = "null key, or two different rows for one key, in lookup: "
 
 
 class MergeRefused(RuntimeError):
@@ -62,10 +63,10 @@ def _row_sql(columns: Sequence[str]) -> str:
     return "named_struct(" + ", ".join(f"'{c}', {q(c)}" for c in columns) + ")"
 
 
-def _order_sql(policy: str, version: str | None, seq: str) -> str:
-    """SQL for a struct whose maximum is the surviving row under ``policy``."""
+def _order_sql(policy: str, version: str | None, seq: str, row: str = "") -> str:
+    """SQL for a struct whose maximum is the surviving row under ``policy``; ``row`` may name a struct that holds the version."""
     floor = "TIMESTAMP_NTZ '1900-01-01 00:00:00'"
-    v = q(version) if version else "CAST(NULL AS TIMESTAMP_NTZ)"
+    v = row + q(version) if version else "CAST(NULL AS TIMESTAMP_NTZ)"
     filled = f"coalesce({v}, {floor})"
     by_run = f"named_struct('a', true, 'b', {floor}, 'c', {seq})"
     newer = f"named_struct('a', true, 'b', {filled}, 'c', -{seq})"
@@ -185,17 +186,6 @@ def refused_runs(
     return bad.select(*scope, seq).distinct()
 
 
-def drop_refused_runs(
-    rows: DataFrame, keys: Sequence[str], scope: Sequence[str] = (), seq: str = SEQ
-) -> DataFrame:
-    """Rows of the runs that an upsert accepts.
-
-    The refused set has at most one row per run (and scope value).
-    """
-    refused = refused_runs(rows, keys, scope, seq)
-    return rows.join(refused, on=[*scope, seq], how="left_anti")
-
-
 def delivery_history(
     rows: DataFrame,
     keys: Sequence[str],
@@ -263,6 +253,33 @@ def delivery_history(
     return out
 
 
+def one_row_per_run(rows: DataFrame, keys: Sequence[str], seq: str = SEQ) -> DataFrame:
+    """One row per key and run, and ``_refused``: whether the key is null or has two different rows in that run.
+
+    Copies collapse. Two ranges of row hashes tell different rows apart.
+    """
+    payload = [c for c in rows.columns if c not in keys and c != seq]
+    cols = ", ".join(q(c) for c in rows.columns)
+    per_run = rows.repartition(*keys).groupBy(*keys, seq).agg(
+        F.expr(f"max({_row_sql(payload)})").alias("_r"),
+        F.expr(f"min(xxhash64({cols}))").alias("_lo1"),
+        F.expr(f"max(xxhash64({cols}))").alias("_hi1"),
+        F.expr(f"min(hash({cols}))").alias("_lo2"),
+        F.expr(f"max(hash({cols}))").alias("_hi2"),
+    )
+    refused = " OR ".join([*[f"{q(k)} IS NULL" for k in keys], "_lo1 <> _hi1", "_lo2 <> _hi2"])
+    return per_run.selectExpr(*[q(k) for k in keys], q(seq), *[f"_r.{q(c)} AS {q(c)}" for c in payload],
+                              f"{refused} AS _refused").select(*rows.columns, "_refused")
+
+
+def raise_where(rows: DataFrame, refused: str, message: str) -> DataFrame:
+    """``rows``; the job fails with the SQL string ``message`` at the first one where ``refused`` holds.
+
+    The check is a filter, so it runs however few columns are read.
+    """
+    return rows.filter(f"CASE WHEN {refused} THEN CAST(raise_error({message}) AS BOOLEAN) ELSE true END")
+
+
 def fold_history(
     rows: DataFrame,
     keys: Sequence[str],
@@ -275,22 +292,60 @@ def fold_history(
 
     The feed is read once and shuffled once, by key: the aggregation per key
     and run that collapses copies and the fold of a key's runs both use that
-    partitioning. The first also finds null keys and keys with two different
-    rows in one run, from two row-hash ranges, and raises an error that names
-    the run, so no run is ever left out unnoticed.
+    partitioning. The error names the run, so no run is ever left out unnoticed.
     """
-    payload = [c for c in rows.columns if c not in keys and c != seq]
-    cols = ", ".join(q(c) for c in rows.columns)
-    per_run = rows.repartition(*keys).groupBy(*keys, seq).agg(
-        F.expr(f"max({_row_sql(payload)})").alias("_r"),
-        F.expr(f"min(xxhash64({cols}))").alias("_lo1"),
-        F.expr(f"max(xxhash64({cols}))").alias("_hi1"),
-        F.expr(f"min(hash({cols}))").alias("_lo2"),
-        F.expr(f"max(hash({cols}))").alias("_hi2"),
-    )
-    refused = " OR ".join([*[f"{q(k)} IS NULL" for k in keys], "_lo1 <> _hi1", "_lo2 <> _hi2"])
     name = ", ' ', ".join(f"CAST({q(c)} AS STRING)" for c in [*scope, seq])
-    error = f"raise_error(concat_ws('', '{REFUSED}', {name}))"
-    checked = per_run.selectExpr(*[q(k) for k in keys], f"IF({refused}, {error}, {q(seq)}) AS {q(seq)}",
-                                 *[f"_r.{q(c)} AS {q(c)}" for c in payload])
+    checked = raise_where(one_row_per_run(rows, keys, seq), "_refused", f"concat_ws('', '{REFUSED}', {name})")
     return keep_current(checked.select(*rows.columns), keys, policy, version, seq)
+
+
+def _keeps_first(policy: str) -> bool:
+    """Whether a key's survivor can depend on its first delivery, so that this has to be stored too."""
+    return policy not in (NEWER, OVERWRITE)
+
+
+def with_arrivals(rows: DataFrame, keys: Sequence[str], policy: str) -> DataFrame:
+    """Delivered rows as stored ones: where the policy needs it, with the key's first and greatest delivery so far."""
+    row = _row_sql([c for c in rows.columns if c not in keys])
+    return rows.selectExpr("*", f"{row} AS _first", f"{row} AS _best") if _keeps_first(policy) else rows
+
+
+def merge_arrivals(rows: DataFrame, keys: Sequence[str], policy: str, version: str | None = None) -> DataFrame:
+    """One stored row per key from stored and delivered rows (:func:`with_arrivals`).
+
+    The result is the same in whatever order, and however often, runs arrive.
+    """
+    if not _keeps_first(policy):
+        return keep_current(rows, keys, policy, version)
+    payload = [c for c in rows.columns if c not in (*keys, "_first", "_best")]
+    order = _order_sql(policy, version, f"_best.{SEQ}", "_best.")
+    grouped = rows.groupBy(*keys).agg(
+        F.expr(f"max(named_struct('o', {order}, 'r', _best))").alias("_b"), F.expr(f"min(named_struct('s', _first.{SEQ}, 'r', _first))").alias("_f"))
+    blocked = f"{_policy_sql(policy)} = '{NEWER_STRICT}' AND _f.r.{q(version)} IS NULL"
+    return grouped.selectExpr(*[q(k) for k in keys], "_f.r AS _first", "_b.r AS _best", f"IF({blocked}, _f.r, _b.r) AS _row").selectExpr(
+        *[q(k) for k in keys], *[f"_row.{q(c)} AS {q(c)}" for c in payload], "_first", "_best").select(*rows.columns)
+
+
+def run_effects(stored: DataFrame, delivered: DataFrame, keys: Sequence[str], policy: str, version: str | None = None) -> DataFrame:
+    """Rows that each delivered run ``inserted``, ``changed`` and left (``ignored``), applied after ``stored`` in order of run.
+
+    A row is changed if the key's survivor comes from another run than before.
+    """
+    first, best = ("_first.", "_best.") if _keeps_first(policy) else ("", "")
+    v = q(version) if version else None
+
+    def deliveries(rows: DataFrame, turn: str) -> DataFrame:
+        return rows.selectExpr(*[q(k) for k in keys], f"CAST({turn} AS BIGINT) AS _turn", f"{_order_sql(policy, version, best + SEQ, best)} AS _order",
+                               f"{best}{SEQ} AS _run", f"named_struct('b', {first}{SEQ}, 'null', {f'{first}{v} IS NULL' if v else 'false'}) AS _first")
+
+    touched = stored.join(delivered.select(*keys).distinct(), list(keys), "left_semi")
+    turns = Window.partitionBy(*keys).orderBy("_turn")
+    so_far = turns.rowsBetween(Window.unboundedPreceding, 0)
+    blocked = F.expr(f"{_policy_sql(policy)} = '{NEWER_STRICT}'")
+    seen = deliveries(touched, "-1").unionByName(deliveries(delivered, SEQ)).select(
+        *keys, "_turn", F.max(F.struct("_order", "_run")).over(so_far)["_run"].alias("_best"), F.min("_first").over(so_far).alias("_first"))
+    after = seen.withColumn("_after", F.when(blocked & F.col("_first.null"), F.col("_first.b")).otherwise(F.col("_best")))
+    changes = after.withColumn("_before", F.lag("_after").over(turns)).filter("_turn >= 0")
+    return changes.groupBy(F.col("_turn").alias(SEQ)).agg(
+        F.count_if(F.isnull("_before")).alias("inserted"), F.count_if(F.col("_before") != F.col("_after")).alias("changed"),
+        F.count_if(F.col("_before") == F.col("_after")).alias("ignored"))

@@ -18,7 +18,6 @@ from ledgerflow.operators.staging import QUARANTINE_COLUMNS
 from ledgerflow.operators.upsert import SEQ
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.schemas import BRONZE
-from ledgerflow.sources.extract import changed_since
 from ledgerflow.sources.feeds import feed_pattern
 
 # -- staging and quality -------------------------------------------------------------------
@@ -66,10 +65,22 @@ def key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_changed_documents(spark: SparkSession, root: str,
                               mark: dt.datetime | None = dt.datetime(2024, 6, 1)) -> DataFrame:
-    """Header rows changed at or after ``mark``, raw; every row if ``mark`` is None."""
-    w = Warehouse(spark, root)
-    headers, _lines = changed_since(w.feeds.doc_headers, w.feeds.doc_lines, "update_date", mark)
-    return headers
+    """Header rows changed at or after ``mark``, raw, stored with their lines; every row if ``mark`` is None."""
+    from ledgerflow.plans import extracts
+    from ledgerflow.sinks.store import default_root
+
+    return extracts.extract_changed_documents(spark, root, default_root(spark), mark)
+
+
+def extract_appended_rows(spark: SparkSession, root: str, landed_until: int = 600) -> DataFrame:
+    """Three extracts by key mark: of the runs up to ``landed_until``, of those that land afterwards, and with none left."""
+    from ledgerflow.plans import extracts
+    from ledgerflow.sinks.store import default_root
+
+    store_root = default_root(spark)
+    taken = [extracts.extract_appended_rows(spark, root, store_root, until).select(
+        "source_table", F.lit(i).alias("extract_no"), "key_before", "rows_taken", "key_after") for i, until in ((1, landed_until), (2, None), (3, None))]
+    return taken[0].unionByName(taken[1]).unionByName(taken[2])
 
 
 def goods_return_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -425,6 +436,20 @@ def nightly_bronze_load(spark: SparkSession, root: str) -> DataFrame:
     return loads.nightly_bronze_load(spark, root, default_root(spark))
 
 
+def load_late_runs(spark: SparkSession, root: str, late_every: int = 7) -> DataFrame:
+    """Load all runs but every ``late_every``-th, then those; what each late run did to each table."""
+    from ledgerflow.plans import loads
+    from ledgerflow.sinks.store import TableStore, default_root
+
+    store_root = default_root(spark)
+    tables = [spec.name for spec in BRONZE.values() if SEQ in spec.columns]
+    loads.nightly_bronze_load(spark, root, store_root, tables=tables, landed=f"{SEQ} % {late_every} <> 0")
+    loads.nightly_bronze_load(spark, root, store_root, tables=tables)
+    versions = TableStore(spark, store_root).versions()
+    late = [(name, run, *n) for name in tables for run, n in (versions[f"bronze.{name}"]["run_counts"] or {}).items() if run % late_every == 0]
+    return spark.createDataFrame(late, "table_name string, batch_id bigint, inserted bigint, changed bigint, ignored bigint")
+
+
 def bronze_load_run_log(spark: SparkSession, root: str) -> DataFrame:
     """Rows that each run changed in each bronze table, as a nightly load logs them."""
     from ledgerflow.plans import loads

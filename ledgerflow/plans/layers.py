@@ -55,5 +55,4 @@ def point_to_current(spark: SparkSession, store: TableStore) -> None:
     Commits already do this for the tables they switch; this catches up
     tables created after their last commit.
     """
-    store.point_catalog({"table_name": name, "path": v["path"]}
-                        for name, v in store.versions().items())
+    store.point_catalog({"table_name": name, **v} for name, v in store.versions().items())

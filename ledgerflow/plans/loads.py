@@ -2,18 +2,17 @@
 
 The nightly load stages each feed and merges every extraction run not yet
 applied into the 24 bronze tables, in registry order. All pending runs of a
-table are folded in one keyed aggregation (the merge rules depend only on
-the rows delivered, so this equals applying them one at a time), and the new
-table version, with the last run it includes, is committed atomically. The
-run log still gets one row per run with that run's affected rows, computed
-from the delivery history.
-
-Because the applied runs are recorded in the same commit as the table, a
-load that stops anywhere resumes by simply running again: it picks up the
-runs after the last committed one, and replaying an applied run changes
-nothing. A run that a merge must refuse (null or ambiguous key) stops the
-load at that table: the runs before it are committed, the run is logged as
-failed with an error row, and the exception propagates.
+table are merged together into the parts of the table that they touch
+(``plans.merging``); the new table version, with the runs it took in, is
+committed atomically. The run log gets one row per run with the rows that it
+inserted or changed.
+
+The applied runs are known one by one from the committed versions, so a run
+that lands after newer ones is merged like any other, and a load that stops
+anywhere resumes by simply running again. A run that a merge must refuse (null
+or ambiguous key) stops the load at that table: the runs before it are
+committed, the run is logged as failed with an error row, and the exception
+propagates.
 """
 
 from __future__ import annotations
@@ -21,15 +20,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.operators.current import CODE_LISTS, Current, bronze_rows
-from ledgerflow.operators.staging import quarantine, stage
-from ledgerflow.operators.upsert import SEQ, MergeRefused, delivery_history, refused_runs, upsert
+from ledgerflow.operators.current import CODE_LISTS, Current, bronze_rows, one_batch
+from ledgerflow.operators.staging import REASON, accepted_rows, rejected_records, with_reject_reason
+from ledgerflow.operators.upsert import SEQ, MergeRefused, upsert
+from ledgerflow.plans import merging
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.schemas import ALL_HEADER_COLUMNS, ALL_LINE_COLUMNS, BRONZE, FEED_SCHEMAS, BronzeSpec
+from ledgerflow.sinks.checkpoints import materialize
 from ledgerflow.sinks.control import Control
 from ledgerflow.sinks.store import TableStore
 from ledgerflow.sources.feeds import Feeds
@@ -48,118 +49,94 @@ def bronze_schema(spec: BronzeSpec) -> T.StructType:
     return T.StructType([T.StructField(c, fields[c].dataType, True) for c in spec.columns])
 
 
-def _history_counts(target: DataFrame, pending: DataFrame, spec: BronzeSpec) -> DataFrame:
-    """Affected rows (inserted plus updated) per pending run."""
-    rows = target.withColumn(SEQ, F.lit(-1).cast("long")).unionByName(pending)
-    hist = delivery_history(rows, spec.keys, spec.policy, spec.version)
-    return hist.filter(F.col(SEQ) >= 0).groupBy(SEQ).agg(
-        F.count_if(F.col("action").isin("insert", "update")).alias("row_count"))
+def landed_runs(feed: DataFrame, landed: str) -> dict[str | None, set[int]]:
+    """The runs of a feed for which the SQL condition ``landed`` holds, by document kind (None for master data)."""
+    kind = F.col("doc_kind") if "doc_kind" in feed.columns else F.lit(None).cast("string")
+    found = feed.filter(landed).groupBy(kind.alias("kind")).agg(F.collect_set(SEQ).alias("runs")).collect()
+    return {r["kind"]: set(r["runs"]) for r in found}
 
 
-def merge_table(spark: SparkSession, feeds: Feeds, store: TableStore, control: Control,
-                spec: BronzeSpec, staged: DataFrame | None, now: dt.datetime,
-                until_batch: int | None = None) -> None:
-    """Merge the pending runs of one bronze table, then save its checkpoint and log.
+def merge_table(store: TableStore, control: Control, spec: BronzeSpec, rows: DataFrame, pending: Collection[int] | None,
+                current: dict | None, now: dt.datetime, documents_per_part: int = merging.DOCUMENTS_PER_PART) -> None:
+    """Merge ``rows`` of the ``pending`` runs into one bronze table.
 
-    Any failure is logged as a failed run with 0 rows and an error row, then
-    raised; the table and its mark only change by the final commit, so a
+    ``current`` is the table's version so far. Lookups arrive whole, not in runs; their
+    ``pending`` is None. Any failure is logged as a failed run with 0 rows and an error
+    row, then raised; the table and its mark only change by the final commit, so a
     failure before it leaves both as they were.
     """
-    start = dt.datetime.now()
+    start, name, refused = dt.datetime.now(), f"bronze.{spec.name}", None
     try:
-        _merge_table(spark, feeds, store, control, spec, staged, now, until_batch, start)
-    except MergeRefused:
-        raise
+        if pending is None:
+            entry = _replaced_lookup(store, spec, rows, current, now)
+        elif pending:
+            entry, refused = _merged_runs(store, spec, rows.filter(F.col(SEQ).isin(*pending)), current, now, documents_per_part)
+        else:
+            entry = None if current else {"table_name": name, "row_count": 0, "parts": {}, "data_mark": None if spec.is_header else now}
+        if entry:
+            store.commit([entry], now)
+        if refused:
+            raise MergeRefused(refused)
     except Exception as exc:
-        msg = str(exc)
-        control.log_runs(f"merge_{spec.name}", spec.name, start, dt.datetime.now(),
-                         row_count=0, status="failed", error=msg)
-        control.log_error(spec.feed, f"bronze.{spec.name}", msg)
+        control.log_runs(f"merge_{spec.name}", spec.name, start, dt.datetime.now(), row_count=0, status="failed", error=str(exc))
+        control.log_error(spec.feed, name, str(exc))
         raise
 
 
-def record_commit(control: Control, spec: BronzeSpec, version: dict) -> None:
-    """Log a committed merge and save its mark, unless that is done already.
+def _merged_runs(store: TableStore, spec: BronzeSpec, rows: DataFrame, current: dict | None, now: dt.datetime,
+                 documents_per_part: int) -> tuple[dict | None, str | None]:
+    """The version with all runs before the first that a merge must refuse, and the message about that one."""
+    rule = merging.MergeRule(spec.keys, spec.policy, spec.version, documents_per_part)
+    received = merging.receive(rows, rule)
+    usable = received if received.refused is None else merging.before_refused(received)
+    entry = merging.merge_delivery(store, f"bronze.{spec.name}", usable, rule, spec.columns, current) if usable.runs else None
+    if entry and not spec.is_header:
+        entry["data_mark"] = now
+    return entry, received.message if received.refused is not None else None
 
-    The manifest row of the commit holds all that is needed, so a load that
-    died right after a commit is completed by the next one.
-    """
-    if control.marked_since(spec.name, version["committed_at"]):
-        return
-    if not control.logged_since(f"merge_{spec.name}", version["committed_at"]):
-        # lookups arrive whole, not in runs
-        batched = SEQ in spec.columns
-        counts = control.spark.createDataFrame(
-            [(run if batched else None, n) for run, n in (version["run_counts"] or {}).items()],
-            "batch_id long, row_count long")
-        control.log_runs(f"merge_{spec.name}", spec.name, version["committed_at"],
-                         dt.datetime.now(), counts)
-    control.save_checkpoint(spec.name, version["data_mark"])
-
-
-def _merge_table(spark: SparkSession, feeds: Feeds, store: TableStore, control: Control,
-                 spec: BronzeSpec, staged: DataFrame | None, now: dt.datetime,
-                 until_batch: int | None, start: dt.datetime) -> None:
+
+def _replaced_lookup(store: TableStore, spec: BronzeSpec, rows: DataFrame, current: dict | None, now: dt.datetime) -> dict:
     name = f"bronze.{spec.name}"
-    current = store.versions().get(name)
-    if current:
-        record_commit(control, spec, current)
-    target = store.read(name, bronze_schema(spec))
-    rows = bronze_rows(feeds, spec, staged)
-    batched = SEQ in spec.columns
-    if batched:
-        applied = current["max_batch_id"] if current else None
-        if applied is not None:
-            rows = rows.filter(F.col(SEQ) > applied)
-        if until_batch is not None:
-            rows = rows.filter(F.col(SEQ) <= until_batch)
-        check = rows
-    else:
-        check = rows.withColumn(SEQ, F.lit(0).cast("long"))
-    # one small collect: every pending run, and whether a merge must refuse it
-    runs = check.select(SEQ).distinct().join(
-        refused_runs(check, spec.keys).withColumn("_bad", F.lit(True)), SEQ, "left"
-    ).collect()
-    bad = sorted(r[SEQ] for r in runs if r["_bad"])
-    first_bad = bad[0] if bad else None
-    ok_runs = sorted(r[SEQ] for r in runs if first_bad is None or r[SEQ] < first_bad)
-    if not batched and not runs:
-        ok_runs = [0]  # an empty lookup is a delivery too
-    if ok_runs:
-        ok = rows.filter(F.col(SEQ) < first_bad) if (batched and first_bad is not None) else rows
-        merged = upsert(target, ok, spec.keys, spec.policy, spec.version).drop("_action")
-        path = store.write_version(name, merged)
-        stats = spark.read.parquet(path).agg(
-            F.count(F.lit(1)).alias("n"),
-            (F.max(spec.version) if spec.version else F.lit(None).cast("timestamp_ntz")).alias("m"),
-        ).first()
-        max_batch = max(ok_runs) if batched else None
-        if current and current.get("max_batch_id") is not None and max_batch is not None:
-            max_batch = max(max_batch, current["max_batch_id"])
-        if batched:
-            counts = {r[SEQ]: r["row_count"] for r in _history_counts(target, ok, spec).collect()}
-        else:
-            counts = {0: upsert(target, rows, spec.keys, spec.policy).filter(
-                F.col("_action") != "keep").count()}
-        mark = stats["m"] if spec.is_header else now
-        store.commit([{"table_name": name, "path": path, "row_count": stats["n"],
-                       "max_batch_id": max_batch, "data_mark": mark, "run_counts": counts}], now)
-        record_commit(control, spec, store.versions()[name])
-    if first_bad is not None:
-        msg = f"run {first_bad} of {spec.feed} has a null or repeated key for {spec.name}"
-        control.log_runs(f"merge_{spec.name}", spec.name, start, dt.datetime.now(),
-                         row_count=0, status="failed", error=msg)
-        control.log_error(spec.feed, name, msg)
-        raise MergeRefused(msg)
+    merged = upsert(store.read_version(current, bronze_schema(spec)), one_batch(rows, spec.keys), spec.keys, spec.policy)
+    counts, n_rows = Observation(), F.count(F.lit(1))
+    path = store.write_version(name, merged.observe(
+        counts, n_rows.alias("rows"), F.count_if(F.col("_action") == "insert").alias("inserted"),
+        F.count_if(F.col("_action") == "update").alias("changed")).drop("_action"))
+    n = counts.get
+    return {"table_name": name, "path": path, "row_count": n["rows"], "data_mark": now, "run_counts": {0: (n["inserted"], n["changed"], 0)}}
+
+
+def record_commits(control: Control, versions: dict[str, dict]) -> None:
+    """Log every committed merge and save its mark, unless that is done already.
+
+    The manifest row of a commit holds all that is needed, so what a load that died
+    left open is done by the next one.
+    """
+    ended, marked = control.last_logged(), control.last_marked()
+    runs, marks = [], []
+    for spec in BRONZE.values():
+        version, job = versions.get(f"bronze.{spec.name}"), f"merge_{spec.name}"
+        if version and ended.get(job, dt.datetime.min) < version["committed_at"]:
+            # lookups arrive whole, not in runs
+            runs += [(job, spec.name, run if SEQ in spec.columns else None, version["load_time"], version["committed_at"], n[0] + n[1])
+                     for run, n in (version["run_counts"] or {}).items()]
+        if version and marked.get(spec.name, dt.datetime.min) < version["committed_at"]:
+            marks.append((spec.name, version["data_mark"], None))
+    if runs:
+        control.log_successes(runs)
+    if marks:
+        control.save_checkpoints(marks)
 
 
 def nightly_bronze_load(spark: SparkSession, source_root: str, store_root: str,
                         now: dt.datetime | None = None, until_batch: int | None = None,
                         stop_after: Callable[[str], bool] | None = None,
-                        tables: Collection[str] = tuple(BRONZE)) -> DataFrame:
+                        tables: Collection[str] = tuple(BRONZE), landed: str = "true",
+                        documents_per_part: int = merging.DOCUMENTS_PER_PART) -> DataFrame:
     """Stage and merge every pending extraction run into all 24 bronze tables.
 
-    ``until_batch`` limits the load to runs up to that id (a partial catch-up);
+    ``until_batch`` limits the load to runs up to that id (a partial catch-up), and
+    ``landed`` to runs for which this SQL condition on ``batch_id`` holds;
     ``stop_after(table)`` may return True to stop after a table, as an
     operator would; ``tables`` limits it to some tables. Returns one row per
     bronze table with its row count and data mark. Staging rejects are appended to the error log.
@@ -170,20 +147,40 @@ def nightly_bronze_load(spark: SparkSession, source_root: str, store_root: str,
     control = Control(store)
     start = dt.datetime.now()
     specs = [spec for spec in BRONZE.values() if spec.name in tables]
-    staged = {f: stage(feeds[f], f) for f in DOC_FEEDS if f in {spec.feed for spec in specs}}
-    for f in staged:
-        rejects = quarantine(feeds[f], f)
-        if until_batch is not None:
-            rejects = rejects.filter(F.col(SEQ) <= until_batch)
-        control.log_rejects(rejects, f"staging.{f}")
-    control.log_runs("stage_feeds", None, start, dt.datetime.now(), row_count=None)
-    for spec in specs:
-        merge_table(spark, feeds, store, control, spec, staged.get(spec.feed), now, until_batch)
-        if stop_after is not None and stop_after(spec.name):
-            break
+    if until_batch is not None:
+        landed = f"({landed}) AND batch_id <= {int(until_batch)}"
+    versions, applied = store.versions(), store.applied_runs()
+    record_commits(control, versions)
+    pending: dict[str, set[int] | None] = {spec.name: None for spec in specs}
+    staged = {}
+    for feed in dict.fromkeys(spec.feed for spec in specs if spec.feed in DOC_FEEDS):
+        runs = landed_runs(feeds[feed], landed)
+        pending |= {spec.name: runs.get(spec.kind, set()) - applied.get(f"bronze.{spec.name}", set()) for spec in specs if spec.feed == feed}
+        new = set().union(*(pending[spec.name] for spec in specs if spec.feed == feed))
+        staged[feed] = stage_runs(control, feeds[feed].filter(F.col(SEQ).isin(*new) if new else F.lit(False)), feed)
+    try:
+        for spec in specs:
+            merge_table(store, control, spec, bronze_rows(feeds, spec, staged.get(spec.feed)), pending[spec.name],
+                        versions.get(f"bronze.{spec.name}"), now, documents_per_part)
+            if stop_after is not None and stop_after(spec.name):
+                break
+    finally:
+        record_commits(control, store.versions())
     return bronze_summary(spark, store)
 
 
+def stage_runs(control: Control, rows: DataFrame, feed: str) -> DataFrame:
+    """Stage new rows of a feed: one scan for those accepted, which are returned, those rejected and the count of both."""
+    start, counts = dt.datetime.now(), Observation()
+    read = materialize(with_reject_reason(rows, feed).observe(
+        counts, F.count(F.lit(1)).alias("rows"), F.count_if(F.col(REASON).isNotNull()).alias("rejected")))
+    n = counts.get
+    if n["rejected"]:
+        control.log_rejects(rejected_records(read, feed), f"staging.{feed}")
+    control.log_runs(f"stage_{feed}", f"staging.{feed}", start, dt.datetime.now(), row_count=n["rows"], rejected=n["rejected"])
+    return accepted_rows(read, feed)
+
+
 def bronze_summary(spark: SparkSession, store: TableStore) -> DataFrame:
     """Row count and data mark of every bronze table, from the manifest and checkpoints."""
     versions = store.versions()

@@ -101,6 +101,9 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Feeds that only gain rows, those of later runs with a greater batch_id.
+APPEND_ONLY = ("doc_headers", "doc_lines", "partners", "item_master")
+
 
 @dataclass(frozen=True)
 class StagingSpec:

@@ -27,6 +27,7 @@ RUN_LOG = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("row_count", T.LongType()),
     T.StructField("error_message", T.StringType()),
+    T.StructField("rejected", T.LongType()),
 ])
 ERROR_LOG = T.StructType([
     T.StructField("error_id", T.StringType()),
@@ -65,8 +66,11 @@ class Control:
     # run log ---------------------------------------------------------------
     def log_runs(self, name: str, table: str | None, start: dt.datetime, end: dt.datetime,
                  counts: DataFrame | None = None, row_count: int | None = None,
-                 status: str = "success", error: str | None = None) -> None:
-        """Append run-log rows: one per run in ``counts`` (``batch_id``, ``row_count``), or one row."""
+                 status: str = "success", error: str | None = None, rejected: int | None = None) -> None:
+        """Append run-log rows: one per run in ``counts`` (``batch_id``, ``row_count``), or one row.
+
+        ``rejected`` is the number of rows that a staging run read but didn't accept.
+        """
         rid = uuid.uuid4().hex
         if counts is not None:
             df = counts.select(
@@ -75,21 +79,26 @@ class Control:
                 F.lit(start).cast("timestamp_ntz").alias("start_time"),
                 F.lit(end).cast("timestamp_ntz").alias("end_time"),
                 F.lit(status).alias("status"), F.col("row_count").cast("long"),
-                F.lit(error).cast("string").alias("error_message"),
+                F.lit(error).cast("string").alias("error_message"), F.lit(rejected).cast("long").alias("rejected"),
             )
         else:
             df = self.spark.createDataFrame(
-                [(rid, name, table, None, start, end, status, row_count, error)], RUN_LOG)
+                [(rid, name, table, None, start, end, status, row_count, error, rejected)], RUN_LOG)
         self.store.append(RUN_LOG_TABLE, df.coalesce(1))
 
     def run_log(self) -> DataFrame:
         return self.store.read_appended(RUN_LOG_TABLE, RUN_LOG)
 
-    def logged_since(self, name: str, time: dt.datetime) -> bool:
-        """Whether a successful run of ``name`` was logged at or after ``time``."""
-        return not self.run_log().filter(
-            (F.col("name") == name) & (F.col("status") == "success")
-            & (F.col("end_time") >= F.lit(time).cast("timestamp_ntz"))).isEmpty()
+    def log_successes(self, runs: list[tuple]) -> None:
+        """Append rows ``(name, table_name, batch_id, start_time, end_time, row_count)`` of runs that ended well, in one write."""
+        rid = uuid.uuid4().hex
+        rows = [(rid, *run[:5], "success", run[5], None, None) for run in runs]
+        self.store.append(RUN_LOG_TABLE, self.spark.createDataFrame(rows, RUN_LOG).coalesce(1))
+
+    def last_logged(self) -> dict[str, dt.datetime]:
+        """When each job last ended well."""
+        ended = self.run_log().filter("status = 'success'").groupBy("name").agg(F.max("end_time").alias("time"))
+        return {r["name"]: r["time"] for r in ended.collect()}
 
     # error log -------------------------------------------------------------
     def log_error(self, source: str, target: str, message: str,
@@ -125,14 +134,18 @@ class Control:
     def save_checkpoint(self, table: str, last_load_date: dt.datetime | None,
                         last_key: int | None = None) -> None:
         """Save a mark; call only after the table's write has committed."""
-        row = (table, last_load_date, last_key, dt.datetime.now())
-        self.store.append(CHECKPOINT_TABLE, self.spark.createDataFrame([row], CHECKPOINTS))
-
-    def marked_since(self, table: str, time: dt.datetime) -> bool:
-        """Whether a mark of ``table`` was saved at or after ``time``."""
-        saved = self.store.read_appended(CHECKPOINT_TABLE, CHECKPOINTS)
-        return not saved.filter((F.col("source_table") == table)
-                                & (F.col("updated_at") >= F.lit(time).cast("timestamp_ntz"))).isEmpty()
+        self.save_checkpoints([(table, last_load_date, last_key)])
+
+    def save_checkpoints(self, marks: list[tuple[str, dt.datetime | None, int | None]]) -> None:
+        """Save the marks of several tables in one write."""
+        now = dt.datetime.now()
+        rows = self.spark.createDataFrame([(*mark, now) for mark in marks], CHECKPOINTS)
+        self.store.append(CHECKPOINT_TABLE, rows.coalesce(1))
+
+    def last_marked(self) -> dict[str, dt.datetime]:
+        """When each table's mark was last saved."""
+        saved = self.store.read_appended(CHECKPOINT_TABLE, CHECKPOINTS).groupBy("source_table").agg(F.max("updated_at").alias("time"))
+        return {r["source_table"]: r["time"] for r in saved.collect()}
 
     def checkpoints(self) -> DataFrame:
         """Current mark per source table: its newest saved row."""

@@ -9,7 +9,9 @@ manifest row per table. So:
   stays readable while the new one is written;
 * several tables can be switched together by appending their manifest rows
   in one write (one commit), which makes a whole refresh all-or-nothing;
-* nothing is overwritten in place, and a job never deletes files.
+* nothing is overwritten in place, and a job never deletes files;
+* a table can be stored in parts, each in a folder of its own: a new version
+  names new folders for the parts that changed and the old ones for the rest.
 
 The manifest is a small append-only Parquet table: one row per committed
 version. It stays in the shared storage the cluster uses, never on a
@@ -23,6 +25,7 @@ import re
 import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,8 +41,13 @@ MANIFEST = T.StructType([
     T.StructField("committed_at", T.TimestampNTZType()),
     T.StructField("commit_id", T.StringType()),
     T.StructField("data_mark", T.TimestampNTZType()),
-    T.StructField("run_counts", T.MapType(T.LongType(), T.LongType())),
+    T.StructField("run_counts", T.MapType(T.LongType(), T.StructType([
+        T.StructField(c, T.LongType()) for c in ("inserted", "changed", "ignored")]))),
+    T.StructField("parts", T.MapType(T.StringType(), T.StructType([
+        T.StructField("path", T.StringType()), T.StructField("row_count", T.LongType()),
+        T.StructField("data_mark", T.TimestampNTZType())]))),
 ])
+PART = "part"
 
 
 class TableStore:
@@ -54,10 +62,7 @@ class TableStore:
         return f"{self.root}/control/table_versions"
 
     def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MANIFEST).parquet(self.manifest_path)
-        except Exception:
-            return None
+        return _read_if_there(self.spark, self.manifest_path, MANIFEST)
 
     def versions(self) -> dict[str, dict]:
         """Current version per table: ``{name: {"path", "row_count", "max_batch_id", ...}}``.
@@ -80,26 +85,59 @@ class TableStore:
         Nothing is deleted here; an operator can remove these folders once no
         running query uses them.
         """
-        current = self.spark.createDataFrame([(v["path"],) for v in self.versions().values()], "path string")
+        current = self.spark.createDataFrame([(path,) for v in self.versions().values() for path in _paths(v)], "path string")
         committed = self._manifest()
         if committed is None:
             committed = self.spark.createDataFrame([], MANIFEST)
+        folders = F.when(F.isnull("parts"), F.array("path")).otherwise(F.transform(F.map_values("parts"), lambda p: p["path"]))
+        committed = committed.withColumn("path", F.explode(folders)).groupBy("table_name", "path").agg(F.max("committed_at").alias("committed_at"))
         return committed.join(current, "path", "left_anti").select("table_name", "path", "committed_at")
 
     def exists(self, name: str) -> bool:
         return name in self.versions()
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """The current version of ``name``; an empty table of ``schema`` if none is committed."""
+        """The current version of ``name``; an empty table of ``schema`` if there is none.
+
+        Columns that merges keep for themselves (``_...``) are left out unless ``schema`` names them.
+        """
         v = self.versions().get(name)
-        if v is None:
-            if schema is None:
-                raise KeyError(f"table {name} has no committed version")
+        if v is None and schema is None:
+            raise KeyError(f"table {name} has no committed version")
+        return self.read_version(v, schema)
+
+    def read_version(self, version: dict | None, schema: T.StructType | None, parts: Iterable[str] | None = None) -> DataFrame:
+        """A given version of a table, or only some of its ``parts``."""
+        if version is None:
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
+        if parts is not None and version["parts"] is None:
+            raise ValueError(f"the table at {version['path']} isn't stored in parts")
+        paths = _paths(version) if parts is None else [version["parts"][p][0] for p in parts if p in version["parts"]]
         if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(v["path"])
+            return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        rows = self.spark.read.parquet(*paths)
+        return rows.drop(*(c for c in rows.columns if c.startswith("_")))
+
+    def write_parts(self, name: str, df: DataFrame, version: str | None, current: dict | None) -> dict:
+        """Write the parts of ``name`` that ``df`` holds, by its column ``part``, beside the others of its ``current`` version.
+
+        Returns the manifest entry of the table with both, its rows, and its greatest ``version``.
+        """
+        path = self.write_version(name, df.hint("rebalance", PART), [PART])
+        mark = F.max(version) if version else F.lit(None)
+        # the schema keeps part names as they are; else "007" would read as a number
+        written = self.spark.read.schema(df.schema).parquet(path).groupBy(PART).agg(F.count("*"), mark.cast("timestamp_ntz")).collect()
+        parts = {**(current["parts"] if current else {}), **{p: (f"{path}/{PART}={p}", n, m) for p, n, m in written}}
+        marks = [m for _, _, m in parts.values() if m is not None]
+        return {"table_name": name, "path": path, "parts": parts, "row_count": sum(n for _, n, _ in parts.values()),
+                "data_mark": max(marks, default=None)}
+
+    def applied_runs(self) -> dict[str, set[int]]:
+        """The runs that each table's committed versions took in."""
+        m = self._manifest()
+        runs = [] if m is None else m.select("table_name", F.explode(F.map_keys("run_counts")).alias("run")).groupBy(
+            "table_name").agg(F.collect_set("run").alias("runs")).collect()
+        return {r["table_name"]: set(r["runs"]) for r in runs}
 
     def write_version(self, name: str, df: DataFrame, partition_by: Iterable[str] = ()) -> str:
         """Write ``df`` to a new, not yet current folder of ``name`` and return its path."""
@@ -113,22 +151,24 @@ class TableStore:
         writer.parquet(path)
         return path
 
-    def commit(self, entries: list[dict], load_time: dt.datetime | None = None) -> None:
-        """Make written versions current, all in one manifest append.
+    def commit(self, entries: list[dict], load_time: dt.datetime | None = None) -> dict[str, dict]:
+        """Make written versions current, all in one manifest append, and return them as :meth:`versions` does.
 
-        Each entry holds ``table_name``, ``path`` and optionally ``row_count``,
-        ``max_batch_id``, ``data_mark`` and ``run_counts`` (affected rows by run).
+        Each entry holds ``table_name``, ``path`` or ``parts`` and optionally ``row_count``,
+        ``max_batch_id``, ``data_mark``, ``run_counts`` (rows inserted, changed and
+        ignored by run) and ``parts`` (see :meth:`write_parts`).
         """
         now = dt.datetime.now()
         cid = uuid.uuid4().hex
         rows = [
-            (e["table_name"], e["path"], e.get("row_count"), e.get("max_batch_id"),
-             load_time or now, now, cid, e.get("data_mark"), e.get("run_counts"))
+            (e["table_name"], e.get("path"), e.get("row_count"), e.get("max_batch_id"),
+             load_time or now, now, cid, e.get("data_mark"), e.get("run_counts"), e.get("parts"))
             for e in entries
         ]
         self.spark.createDataFrame(rows, MANIFEST).coalesce(1).write.mode("append").parquet(
             self.manifest_path)
         self.point_catalog(entries)
+        return {row[0]: dict(zip(MANIFEST.fieldNames()[1:], row[1:])) for row in rows}
 
     def point_catalog(self, entries: Iterable[dict]) -> None:
         """Point catalog tables of this warehouse at the versions just made current.
@@ -136,12 +176,21 @@ class TableStore:
         SQL users then read the committed version through the catalog. Only
         tables whose catalog location lies under this store's root are moved,
         so warehouses sharing one session never re-point each other's tables.
+        A table stored in parts has no one folder and becomes a view over them.
         """
         for e in entries:
             name = e["table_name"]
             if "." not in name or not self.spark.catalog.tableExists(name):
                 continue
-            if _under(_location(self.spark, name), self.root):
+            location, view = (_described(self.spark, name, what) for what in ("Location", "View Text"))
+            folder = f"{self.root}/{name.replace('.', '/')}/"
+            if e.get("parts") and (_under(location, self.root) or view and folder in view):
+                columns = ", ".join(f"`{c}`" for c in self.read_version(e, None).columns)
+                folders = ",".join(path.removeprefix(folder) for path in _paths(e))
+                if not view:
+                    self.spark.sql(f"DROP TABLE {name}")  # it has a location, so this leaves all files
+                self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{folder}{{{folders}}}`")
+            elif not e.get("parts") and _under(location, self.root):
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{e['path']}'")
 
     def replace(self, name: str, df: DataFrame, partition_by: Iterable[str] = (),
@@ -161,10 +210,18 @@ class TableStore:
     def read_appended(self, name: str, schema: T.StructType) -> DataFrame:
         """An append-only table, or an empty one of ``schema``."""
         layer, _, table = name.rpartition(".")
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{layer or 'default'}/{table}")
-        except Exception:
-            return self.spark.createDataFrame([], schema)
+        found = _read_if_there(self.spark, f"{self.root}/{layer or 'default'}/{table}", schema)
+        return self.spark.createDataFrame([], schema) if found is None else found
+
+
+def _read_if_there(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever written there; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def _plain(uri: str) -> str:
@@ -179,9 +236,14 @@ def _under(location: str | None, root: str) -> bool:
     return loc == base or loc.startswith(base + "/")
 
 
-def _location(spark: SparkSession, name: str) -> str | None:
+def _paths(version: dict) -> list[str]:
+    """The folders of a table's version."""
+    return [version["path"]] if version.get("parts") is None else [p[0] for p in version["parts"].values()]
+
+
+def _described(spark: SparkSession, name: str, what: str) -> str | None:
     row = (spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
-           .filter(F.col("col_name") == "Location").first())
+           .filter(F.col("col_name") == what).first())
     return row["data_type"] if row else None
 
 

@@ -1,15 +1,13 @@
-"""Streaming upserts and the continuously revised daily sales table.
-
-The feeds are read with Structured Streaming as files land; each
-micro-batch is staged and folded into the stored table by ``foreachBatch``,
-and the new table version is committed atomically through the
-:class:`~ledgerflow.sinks.store.TableStore` manifest. The merge rules depend
-only on the set of rows delivered, so the result does not depend on how runs
-are grouped into micro-batches, and replaying a micro-batch after a restart
-(when the table committed but the stream checkpoint did not) changes
-nothing. ``trigger(availableNow=True)`` processes everything that has landed
-and stops, which suits a nightly schedule; the same query runs continuously
-with a processing-time trigger.
+"""Streaming upserts of documents and their lines.
+
+The feeds are read with Structured Streaming as files land; ``foreachBatch`` stages each
+micro-batch and merges it into the parts of the stored table that it touches, and the
+new version is committed atomically. The merge doesn't depend on the order in which runs
+arrive or on how they are grouped into micro-batches, and replaying a micro-batch after
+a restart (when the table committed but the stream's checkpoint did not) changes
+nothing. ``trigger(availableNow=True)`` processes everything that has landed and stops,
+which suits a nightly schedule; the same query runs continuously with a processing-time
+trigger.
 """
 
 from __future__ import annotations
@@ -17,12 +15,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.operators.current import header_policy
 from ledgerflow.operators.staging import stage
-from ledgerflow.operators.upsert import REFUSED, SEQ, MergeRefused, keep_current, refused_runs
+from ledgerflow.operators.upsert import MergeRefused
+from ledgerflow.plans.merging import MergeRule, merge_delivery, receive
 from ledgerflow.schemas import ALL_HEADER_COLUMNS, ALL_LINE_COLUMNS, FEED_SCHEMAS, OVERWRITE
 from ledgerflow.sinks.control import Control
 from ledgerflow.sinks.store import TableStore
@@ -36,52 +34,28 @@ def _schema(feed: str, columns) -> T.StructType:
     return T.StructType([fields[c] for c in columns])
 
 
-def fold_documents(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Apply staged header rows of any number of runs to the stored headers.
-
-    Each kind keeps its merge rule; stored rows come first, so they win ties
-    and count as the first delivery.
-    """
-    rows = target.withColumn("_order", F.lit(-1).cast("long")).unionByName(
-        batch.select(*ALL_HEADER_COLUMNS).withColumn("_order", F.col(SEQ).cast("long")))
-    return keep_current(rows, HEADER_KEYS, header_policy(), "update_date", seq="_order").drop(
-        "_order")
-
-
-def fold_lines(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Apply staged line rows of any number of runs: the latest run wins."""
-    rows = target.withColumn("_incoming", F.lit(0)).unionByName(
-        batch.select(*ALL_LINE_COLUMNS).withColumn("_incoming", F.lit(1)))
-    rows = rows.withColumn("_order", F.col(SEQ) * 2 + F.col("_incoming"))
-    return keep_current(rows.drop("_incoming"), LINE_KEYS, OVERWRITE, seq="_order").drop(
-        "_order")
-
-
 def _stream_upsert(spark: SparkSession, source: str, feed: str, store_root: str, table: str,
-                   keys, columns, fold, files_per_trigger: int | None) -> DataFrame:
+                   rule: MergeRule, columns, files_per_trigger: int) -> DataFrame:
     store = TableStore(spark, store_root)
     control = Control(store)
-    schema = _schema(feed, columns)
-    reader = spark.readStream.schema(FEED_SCHEMAS[feed])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(source)
+    stream = spark.readStream.schema(FEED_SCHEMAS[feed]).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         start = dt.datetime.now()
-        staged = stage(batch, feed).select(*columns)
-        refused = refused_runs(staged, keys, scope=("doc_kind",)).first()
-        if refused:
-            # raised before anything is written, so the stream stays at this micro-batch
-            message = f"{REFUSED}{refused['doc_kind']} {refused[SEQ]}"
-            control.log_runs(f"stream_{table}", table, start, dt.datetime.now(), row_count=0,
-                             status="failed", error=message)
-            control.log_error(feed, table, message)
-            raise MergeRefused(message)
-        target = store.read(table, schema)
-        merged = fold(target, staged)
-        n = store.replace(table, merged)
-        control.log_runs(f"stream_{table}", table, start, dt.datetime.now(), row_count=n)
+        try:
+            delivery = receive(stage(batch, feed).select(*columns), rule)
+            if delivery.refused is not None:
+                # nothing is written yet, so the stream stays at this micro-batch
+                raise MergeRefused(delivery.message)
+            entry = merge_delivery(store, table, delivery, rule, columns, store.versions().get(table)) if delivery.runs else None
+        except Exception as exc:
+            control.log_runs(f"stream_{table}", table, start, dt.datetime.now(), row_count=0, status="failed", error=str(exc))
+            control.log_error(feed, table, str(exc))
+            raise
+        if entry:
+            store.commit([entry])
+        changed = sum(n[0] + n[1] for n in entry["run_counts"].values()) if entry else 0
+        control.log_runs(f"stream_{table}", table, start, dt.datetime.now(), row_count=changed)
 
     query = (
         stream.writeStream.foreachBatch(apply)
@@ -90,18 +64,18 @@ def _stream_upsert(spark: SparkSession, source: str, feed: str, store_root: str,
         .start()
     )
     query.awaitTermination()
-    return store.read(table, schema)
+    return store.read(table, _schema(feed, columns))
 
 
 def stream_document_upserts(spark: SparkSession, source: str, store_root: str,
-                            files_per_trigger: int | None = None) -> DataFrame:
+                            files_per_trigger: int = 64) -> DataFrame:
     """Keep current headers of every kind from the header runs landing at ``source``."""
     return _stream_upsert(spark, source, "doc_headers", store_root, "bronze.documents",
-                          HEADER_KEYS, ALL_HEADER_COLUMNS, fold_documents, files_per_trigger)
+                          MergeRule(HEADER_KEYS, header_policy(), "update_date"), ALL_HEADER_COLUMNS, files_per_trigger)
 
 
 def stream_line_upserts(spark: SparkSession, source: str, store_root: str,
-                        files_per_trigger: int | None = None) -> DataFrame:
+                        files_per_trigger: int = 64) -> DataFrame:
     """Keep current lines of every kind from the line runs landing at ``source``."""
     return _stream_upsert(spark, source, "doc_lines", store_root, "bronze.document_lines",
-                          LINE_KEYS, ALL_LINE_COLUMNS, fold_lines, files_per_trigger)
+                          MergeRule(LINE_KEYS, OVERWRITE, None), ALL_LINE_COLUMNS, files_per_trigger)

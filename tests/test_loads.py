@@ -2,6 +2,7 @@
 
 import datetime as dt
 from decimal import Decimal as D
+from pathlib import Path
 
 import pytest
 
@@ -9,9 +10,10 @@ from builders import T0, header, line, write_extract
 from conftest import bag
 from ledgerflow.operators.current import current_documents, current_lines
 from ledgerflow.operators.staging import stage
-from ledgerflow.plans import jobs, loads
+from ledgerflow.plans import extracts, jobs, loads
+from ledgerflow.schemas import FEED_SCHEMAS
 from ledgerflow.sinks.control import Control
-from ledgerflow.sinks.store import TableStore
+from ledgerflow.sinks.store import TableStore, _described
 from ledgerflow.sources.feeds import Feeds
 from ledgerflow.streaming import upserts
 
@@ -51,13 +53,13 @@ def test_load_equals_merges_and_resumes(spark, scratch):
     log = Control(store).run_log().filter("name = 'merge_invoices'").collect()
     assert sorted((r["batch_id"], r["row_count"]) for r in log) == [(1, 1), (2, 0), (3, 1)]
     # stop after run 1 and after one table, then restart: same end state
-    part = f"{scratch}/part"
-    loads.nightly_bronze_load(spark, folder, part, until_batch=1,
+    part, some = f"{scratch}/part", ["invoices", "invoice_lines", "ap_credits", "receipts"]
+    loads.nightly_bronze_load(spark, folder, part, until_batch=1, tables=some,
                               stop_after=lambda t: t == "invoice_lines")
-    loads.nightly_bronze_load(spark, folder, part)
+    loads.nightly_bronze_load(spark, folder, part, tables=some)
     assert _bronze(spark, TableStore(spark, part)) == _bronze(spark, store)
     # replaying a finished load changes nothing
-    loads.nightly_bronze_load(spark, folder, part)
+    loads.nightly_bronze_load(spark, folder, part, tables=some)
     assert _bronze(spark, TableStore(spark, part)) == _bronze(spark, store)
 
 
@@ -78,15 +80,17 @@ def test_refused_run_stops_and_changes_nothing(spark, scratch):
 def test_replayed_load_logs_each_reject_once(spark, scratch):
     hs, ls = _history()
     # made-up item codes longer than the source allows; the second is a repeated row
-    long_code = "X" * 60
+    long_code, some = "X" * 60, ["invoices", "invoice_lines"]
     ls += [line("invoice", 1, 5, 2, item_code=long_code)] * 2
     folder = write_extract(spark, f"{scratch}/rej", hs, ls)
     root = f"{scratch}/w"
-    loads.nightly_bronze_load(spark, folder, root)
+    loads.nightly_bronze_load(spark, folder, root, tables=some)
     log = Control(TableStore(spark, root)).error_log()
     first = bag(log.select("target_table", "failed_record").collect())
     assert sum(first.values()) == 2
-    loads.nightly_bronze_load(spark, folder, root)
+    staged = {r["name"]: (r["row_count"], r["rejected"]) for r in Control(TableStore(spark, root)).run_log().collect()}
+    assert staged["stage_doc_lines"] == (6, 2) and staged["stage_doc_headers"] == (7, 0)
+    loads.nightly_bronze_load(spark, folder, root, tables=some)
     again = Control(TableStore(spark, root)).error_log()
     assert bag(again.select("target_table", "failed_record").collect()) == first
 
@@ -98,18 +102,19 @@ def test_catalog_tables_follow_commits(spark, scratch):
     root = f"{scratch}/cat"
     create_layers(spark, root)
     assert spark.table("bronze.invoices").count() == 0
-    loads.nightly_bronze_load(spark, folder, root)
+    some = ["invoices", "invoice_lines", "ap_credits", "agents"]
+    loads.nightly_bronze_load(spark, folder, root, until_batch=1, tables=some)
+    loads.nightly_bronze_load(spark, folder, root, tables=some)
+    create_layers(spark, root)  # leaves what is there
     store = TableStore(spark, root)
-    for name in ("invoices", "invoice_lines", "ap_credits"):
+    for name in some:
         assert bag(spark.table(f"bronze.{name}").collect()) == \
             bag(store.read(f"bronze.{name}").collect())
     # a second warehouse in the same session leaves these tables where they are
-    before = spark.sql("DESCRIBE TABLE EXTENDED bronze.invoices") \
-        .filter("col_name = 'Location'").first()["data_type"]
-    loads.nightly_bronze_load(spark, folder, f"{scratch}/other")
-    after = spark.sql("DESCRIBE TABLE EXTENDED bronze.invoices") \
-        .filter("col_name = 'Location'").first()["data_type"]
-    assert after == before and "/cat/" in after
+    before = [_described(spark, "bronze.invoices", "View Text"), _described(spark, "bronze.agents", "Location")]
+    loads.nightly_bronze_load(spark, folder, f"{scratch}/other", tables=some)
+    assert before == [_described(spark, "bronze.invoices", "View Text"), _described(spark, "bronze.agents", "Location")]
+    assert all("/cat/" in place for place in before)
 
 
 def test_streams_equal_batch_merges(spark, scratch):
@@ -135,18 +140,18 @@ def test_streams_equal_batch_merges(spark, scratch):
 def test_load_that_died_after_a_commit_is_completed(spark, scratch, monkeypatch):
     folder = write_extract(spark, f"{scratch}/src", *_history())
     root = f"{scratch}/w"
-    record = loads.record_commit
+    record = loads.record_commits
 
-    def die(control, spec, version):
-        if spec.name == "invoices":
+    def die(control, versions):
+        if versions:
             raise OSError("made-up loss of the session")
-        record(control, spec, version)
 
-    monkeypatch.setattr(loads, "record_commit", die)
+    monkeypatch.setattr(loads, "record_commits", die)
     with pytest.raises(OSError):
-        loads.nightly_bronze_load(spark, folder, root)
-    monkeypatch.setattr(loads, "record_commit", record)
-    summary = {r["table_name"]: r for r in loads.nightly_bronze_load(spark, folder, root).collect()}
+        loads.nightly_bronze_load(spark, folder, root, tables=["invoices"])
+    assert Control(TableStore(spark, root)).checkpoints().count() == 0
+    monkeypatch.setattr(loads, "record_commits", record)
+    summary = {r["table_name"]: r for r in loads.nightly_bronze_load(spark, folder, root, tables=["invoices"]).collect()}
     assert summary["invoices"]["data_mark"] == V + dt.timedelta(1)
     log = Control(TableStore(spark, root)).run_log().filter(
         "name = 'merge_invoices' AND status = 'success'").collect()
@@ -165,9 +170,26 @@ def test_merges_and_streams_raise_on_a_refused_run(spark, scratch):
     assert Control(TableStore(spark, root)).error_log().count() == 1
 
 
-def test_no_mark_extracts_every_row(spark, scratch):
-    folder = write_extract(spark, f"{scratch}/src", *_history())
-    assert jobs.extract_changed_documents(spark, folder, mark=None).count() == len(_history()[0])
+def test_changed_documents_land_with_their_lines(spark, scratch):
+    hs, ls = _history()
+    folder, root = write_extract(spark, f"{scratch}/src", hs, ls), f"{scratch}/w"
+    assert extracts.extract_changed_documents(spark, folder, root).count() == len(hs)
+    store = TableStore(spark, root)
+    assert store.read("landing.document_lines").count() == len(ls)
+    # the saved mark is the greatest version taken; rows without a version are always taken
+    again = extracts.extract_changed_documents(spark, folder, root).collect()
+    assert sorted((r["doc_kind"], r["batch_id"]) for r in again) == [("ap_credit", 1), ("invoice", 3)]
+    assert [(r["line_num"], r["batch_id"]) for r in store.read("landing.document_lines").collect()] == [(1, 3)]
+
+
+def test_appended_rows_are_taken_once(spark, scratch):
+    hs, ls = _history()
+    folder, root = write_extract(spark, f"{scratch}/src", hs, ls + ls[:1]), f"{scratch}/w"
+    first, second, third = ({r["source_table"]: tuple(r)[1:] for r in extracts.extract_appended_rows(spark, folder, root, until).collect()}
+                            for until in (1, None, None))
+    assert first["doc_lines"] == (None, 2, 1) and second["doc_lines"] == (1, 3, 3) and third["doc_lines"] == (3, 0, 3)
+    assert first["partners"] == (None, 1, 1) and second["partners"] == (1, 0, 1)
+    assert TableStore(spark, root).read("landing.doc_lines").count() == 3
 
 
 def test_goods_return_lines_keep_the_latest_run(spark, scratch):
@@ -175,3 +197,87 @@ def test_goods_return_lines_keep_the_latest_run(spark, scratch):
           line("receipt", 1, 0, 3)]
     got = jobs.goods_return_lines(spark, write_extract(spark, f"{scratch}/src", [], ls)).collect()
     assert sorted((r["line_num"], r["batch_id"], r["item_code"] is None) for r in got) == [(0, 2, True), (1, 1, False)]
+
+
+def _late_history():
+    """Made-up runs, among them an old first state without a version and a state that only a late run has."""
+    hs = [header("invoice", 1, b, update_date=V + dt.timedelta(b % 3), doc_total=D(b)) for b in (1, 2, 3, 4)]
+    hs += [header("receipt", 5, b, update_date=None if b == 1 else V + dt.timedelta(b), doc_total=D(b)) for b in (1, 2, 3)]
+    hs += [header("receipt", 6, 2), header("invoice", 2, 2), header("invoice", 250, 3)]
+    ls = [line("invoice", 1, 0, b, quantity=D(b)) for b in (1, 2, 4)] + [line("invoice", 2, 0, 2)]
+    return hs, ls
+
+
+def test_runs_that_land_late_are_merged_and_logged(spark, scratch):
+    folder, root = write_extract(spark, f"{scratch}/src", *_late_history()), f"{scratch}/w"
+    some = ["invoices", "invoice_lines", "receipts"]
+    loads.nightly_bronze_load(spark, folder, root, tables=some, landed="batch_id IN (3, 4)")
+    loads.nightly_bronze_load(spark, folder, root, tables=some, landed="batch_id <> 1")
+    loads.nightly_bronze_load(spark, folder, root, tables=some)
+    store = TableStore(spark, root)
+    for name in some:
+        assert bag(store.read(f"bronze.{name}").collect()) == bag(jobs.bronze_table(spark, folder, name).collect()), name
+    # run 1 came last and brought the receipt's first state, whose missing version blocks all others
+    assert {r["doc_entry"]: r["batch_id"] for r in store.read("bronze.receipts").collect()} == {5: 1, 6: 2}
+    log = {(r["table_name"], r["batch_id"]): r["row_count"] for r in Control(store).run_log().filter("name LIKE 'merge%'").collect()}
+    assert log == {("invoices", 3): 2, ("invoices", 4): 1, ("invoices", 2): 2, ("invoices", 1): 0, ("invoice_lines", 4): 1,
+                   ("invoice_lines", 2): 1, ("invoice_lines", 1): 0, ("receipts", 3): 1, ("receipts", 2): 1, ("receipts", 1): 1}
+
+
+def test_a_run_rewrites_only_the_parts_it_touches(spark, scratch):
+    hs, ls = _late_history()
+    folder, root = write_extract(spark, f"{scratch}/src", hs, ls), f"{scratch}/w"
+    store = TableStore(spark, root)
+    for until in (3, 4):  # run 4 only brings invoice 1
+        loads.nightly_bronze_load(spark, folder, root, tables=["invoices"], until_batch=until, documents_per_part=100)
+        if until == 3:
+            before = store.versions()["bronze.invoices"]["parts"]
+    after = store.versions()["bronze.invoices"]["parts"]
+    assert set(after) == {"0", "2"} and after["2"] == before["2"] and after["0"]["path"] != before["0"]["path"]
+    assert bag(store.read("bronze.invoices").collect()) == bag(jobs.bronze_table(spark, folder, "invoices").collect())
+
+
+def test_a_lookup_with_an_ambiguous_code_is_refused(spark, scratch):
+    codes = [dict(list_name="agents", code="A1", name="One"), dict(list_name="agents", code="A1 ", name="Two")]  # equal once trimmed
+    folder, root = write_extract(spark, f"{scratch}/src", code_lists=codes), f"{scratch}/w"
+    for read in (lambda df: df.collect(), lambda df: df.count(), lambda df: df.select("code").collect()):
+        with pytest.raises(Exception, match="two different rows for one key"):
+            read(jobs.merge_agents(spark, folder))
+    with pytest.raises(Exception, match="two different rows for one key"):
+        loads.nightly_bronze_load(spark, folder, root, tables=["agents"])
+    control = Control(TableStore(spark, root))
+    assert [(r["status"], r["row_count"]) for r in control.run_log().filter("name = 'merge_agents'").collect()] == [("failed", 0)]
+    assert control.error_log().count() == 1 and not control.store.exists("bronze.agents")
+
+
+def test_counting_refuses_a_bad_run(spark, scratch):
+    ls = [line("invoice", 1, 0), line("invoice", 1, 0, quantity=D("1"))]  # made-up conflicting copies
+    table = jobs.bronze_table(spark, write_extract(spark, f"{scratch}/src", (), ls), "invoice_lines")
+    for read in (lambda: table.count(), lambda: table.select("doc_entry").collect()):
+        with pytest.raises(Exception, match="two different rows for one key, in run .*1"):
+            read()
+
+
+def test_a_storage_error_is_no_empty_warehouse(spark, scratch):
+    store = TableStore(spark, f"{scratch}/w")
+    assert store.versions() == {}
+    # made-up damage: the manifest's folder can't be read as one
+    (Path(scratch) / "w" / "control").mkdir(parents=True)
+    (Path(scratch) / "w" / "control" / "table_versions").write_bytes(b"no Parquet file")
+    with pytest.raises(Exception):
+        store.versions()
+    with pytest.raises(Exception):
+        TableStore(spark, "nowhere://bucket/w").versions()
+
+
+def test_streams_take_runs_in_any_order(spark, scratch):
+    hs, ls = _late_history()
+    folder = write_extract(spark, f"{scratch}/all", hs, ls)
+    want = current_documents(stage(Feeds(spark, folder).doc_headers, "doc_headers"))
+    for order in ((3, 1, 4, 2), (4, 3, 2, 1)):
+        source, root = f"{scratch}/landing{order[0]}", f"{scratch}/s{order[0]}"
+        for b in order:
+            spark.createDataFrame([tuple(h.get(f) for f in FEED_SCHEMAS["doc_headers"].fieldNames()) for h in hs if h["batch_id"] == b],
+                                  FEED_SCHEMAS["doc_headers"]).coalesce(1).write.parquet(f"{source}/run{b}")
+            got = upserts.stream_document_upserts(spark, f"{source}/run*", root)
+        assert bag(got.collect()) == bag(want.select(*got.columns).collect())
