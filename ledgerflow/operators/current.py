@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.staging import stage, staged_sql
 from ledgerflow.operators.upsert import REFUSED_LOOKUP, SEQ, fold_history, raise_where
 from ledgerflow.schemas import (
-    FEED_SCHEMAS,
     ALL_HEADER_COLUMNS,
     ALL_LINE_COLUMNS,
     BRONZE,

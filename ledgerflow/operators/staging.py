@@ -11,7 +11,6 @@ once per output and never collects anything.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import q
 from ledgerflow.schemas import FEED_SCHEMAS, STAGING, StagingSpec

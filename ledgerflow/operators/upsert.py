@@ -129,7 +129,7 @@ def upsert(
     key, ``update`` for a replaced row (for ``overwrite``, every matched key,
     changed or not), ``keep`` otherwise. Nothing is deleted. Batch columns
     missing from the target are ignored; the caller checks the batch keys
-    first (:func:`refused_runs`).
+    first (:func:`one_row_per_run`).
     """
     cols = target.columns
     has_seq = SEQ in cols
@@ -164,28 +164,6 @@ def upsert(
     return merged.withColumn("_action", action).select(*cols, "_action")
 
 
-def refused_runs(
-    rows: DataFrame, keys: Sequence[str], scope: Sequence[str] = (), seq: str = SEQ
-) -> DataFrame:
-    """Runs that an upsert must refuse whole: a null key part, or one key with two different rows.
-
-    Returns the distinct ``(*scope, seq)`` pairs. Identical rows are copies and
-    do not count.
-    """
-    cols = ", ".join(q(c) for c in rows.columns)
-    group = list(dict.fromkeys([*scope, seq, *keys]))
-    # two independent 64- and 32-bit row hashes: a key holds two different rows
-    # when either differs between its smallest and greatest row (one hash
-    # aggregation on primitives, merged before the shuffle)
-    per_key = rows.groupBy(*group).agg(
-        F.expr(f"min(xxhash64({cols}))").alias("_lo1"), F.expr(f"max(xxhash64({cols}))").alias("_hi1"),
-        F.expr(f"min(hash({cols}))").alias("_lo2"), F.expr(f"max(hash({cols}))").alias("_hi2"),
-    )
-    null_key = " OR ".join(f"{q(k)} IS NULL" for k in keys)
-    bad = per_key.filter(f"{null_key} OR _lo1 <> _hi1 OR _lo2 <> _hi2")
-    return bad.select(*scope, seq).distinct()
-
-
 def delivery_history(
     rows: DataFrame,
     keys: Sequence[str],

@@ -10,7 +10,7 @@ from conftest import bag
 from ledgerflow.operators.upsert import (
     delivery_history,
     keep_current,
-    refused_runs,
+    one_row_per_run,
     upsert,
 )
 from ledgerflow.schemas import NEWER, NEWER_STRICT, OVERWRITE
@@ -62,7 +62,7 @@ def test_refused_runs(spark):
          (2, 2, D1, "a"), (2, 2, D1, "b"),   # two different rows: refused
          (None, 3, D1, "a")],                # null key: refused
         SCHEMA)
-    assert sorted(r["batch_id"] for r in refused_runs(rows, ["k"]).collect()) == [2, 3]
+    assert sorted(r["batch_id"] for r in one_row_per_run(rows, ["k"]).filter("_refused").collect()) == [2, 3]
 
 
 def _sequential(runs, policy):
