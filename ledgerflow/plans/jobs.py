@@ -13,10 +13,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import audits, customers, reports, restatement, sketches
+from ledgerflow.operators import aging, audits, customers, demand, differences, partner_periods, reports, restatement, sketches
 from ledgerflow.operators.staging import QUARANTINE_COLUMNS
 from ledgerflow.operators.upsert import SEQ
-from ledgerflow.plans.warehouse import Warehouse
+from ledgerflow.plans.warehouse import PURCHASE_KINDS, SALES_KINDS, Warehouse
 from ledgerflow.schemas import BRONZE
 from ledgerflow.sources.feeds import feed_pattern
 
@@ -419,6 +419,46 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_segments(Warehouse(spark, root).sales_lines)
 
 
+def partner_history(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a partner kept its type, agent, class and credit limit."""
+    return partner_periods.partner_history(Warehouse(spark, root).staged("partners"))
+
+
+def agent_sales_at_posting(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales of the agents who served the customers when the documents were posted."""
+    w = Warehouse(spark, root)
+    return partner_periods.agent_sales_at_posting(
+        w.sales_lines, partner_periods.partner_history(w.staged("partners")), w.current(SALES_KINDS).lists["agents"])
+
+
+def receivables_aging(spark: SparkSession, root: str, as_of: dt.date = aging.AS_OF) -> DataFrame:
+    """Customers' open balances by the age of the invoices they stem from."""
+    cur = Warehouse(spark, root).current(("invoice",))
+    return aging.receivables_aging(cur.customers, cur.headers, as_of)
+
+
+def stock_aging(spark: SparkSession, root: str, as_of: dt.date = aging.AS_OF) -> DataFrame:
+    """Stock on hand per item and warehouse by how long it has been there."""
+    w = Warehouse(spark, root)
+    return aging.stock_aging(aging.stock_movements(w.sales_lines, w.purchase_lines, w.transfer_lines), as_of)
+
+
+def purchase_price_variance(spark: SparkSession, root: str) -> DataFrame:
+    """What each supplier's price changes against the year before cost, per item."""
+    w = Warehouse(spark, root)
+    return differences.price_variance(w.purchase_lines, w.current(PURCHASE_KINDS).headers)
+
+
+def reconcile_reported_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and amounts that each exclusion rule keeps out of sales and purchases."""
+    return differences.reconcile_reported_amounts(Warehouse(spark, root).current((*SALES_KINDS, *PURCHASE_KINDS)))
+
+
+def forecast_demand(spark: SparkSession, root: str, months: int = 3) -> DataFrame:
+    """Quantity that each item is expected to sell per warehouse in the coming months."""
+    return demand.forecast_demand(Warehouse(spark, root).sales_lines, months)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "SEQ")]
 
 
