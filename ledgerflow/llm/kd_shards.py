@@ -20,9 +20,19 @@ from ledgerflow.sinks.checkpoints import materialize
 PLACE_BITS, TIE_BITS, DIGIT_BITS = 31, 29, 15
 
 
-def text_position(column: str) -> Column:
-    """A number that orders strings by their first six bytes; null for null."""
-    return F.conv(F.rpad(F.hex(F.encode(F.col(column), "UTF-8")), 12, "0"), 16, 10).cast("double")
+def with_rank(rows: DataFrame, column: str, rank: str) -> DataFrame:
+    """``rows`` with the place of their value among the sorted distinct values of ``column``; null for null.
+
+    Values that begin alike still lie apart. They are sorted in ranges, so many
+    distinct ones are never in one place: only the sizes of the ranges are.
+    """
+    values = rows.select(F.col(column).alias("_value")).filter("_value IS NOT NULL").distinct()
+    ranged = materialize(values.repartitionByRange("_value").select("_value", F.spark_partition_id().alias("_range")))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy("_value"))
+    ranks = materialize(ranged.withColumn("_inside", inside).join(starts, "_range").select("_value", (F.col("_before") + F.col("_inside")).alias(rank)))
+    return rows.join(ranks, F.col(column) == F.col("_value"), "left").drop("_value")
 
 
 def kd_shards(rows: DataFrame, dimensions: Mapping[str, Column], size: Column, shards: int, key: str) -> DataFrame:

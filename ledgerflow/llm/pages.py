@@ -2,7 +2,7 @@
 
 Every element's subtree is hashed: its tag, class and id, its text and its
 children. Spark counts on how many different pages of a host each subtree occurs,
-where copies of a page count once; those that most of them share are its template
+where copies of a page count once; those that a good part of them share are its template
 and are deleted, as are the elements that mark themselves as menus, adverts, forms
 and the like, which also settles hosts of few pages. What is left of the page's
 article, or of the whole page if it marks none, is its text.
@@ -38,6 +38,8 @@ ASIDE_NAMES = frozenset("ad ads advert adverts advertisement advertising sponsor
 # elements that never wrap a page, however much text they hold
 LISTS = frozenset("nav aside footer button select dialog menu".split())
 SITE_NAMES = frozenset("header masthead topbar".split())
+# words that say where or how large a box is, not what it holds
+PLACING_WORDS = frozenset("area article bar block body bottom box button buttons container content entry fixed form global group inner item items layer left links list main media outer overlay page panel post posts primary right row secondary section site slot sticky text top unit user web wrap wrapper x zone".split())
 
 
 @dataclass(slots=True)
@@ -52,15 +54,19 @@ class Element:
 
 
 def marks_aside(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    """Whether an element says by its tag, role, class or id that it isn't main text."""
+    """Whether an element says by its tag, role, class or id that it isn't main text.
+
+    A name counts if it says nothing else: ``ad-slot-3`` and ``user-comments`` do, but
+    ``social-history`` and ``menu-prices`` may be headings of an article's own parts.
+    """
     if tag in ASIDE_TAGS or attributes.get("role", "").lower() in ASIDE_ROLES or tag == "header" and not in_article:
         return True
     if tag in ("html", "body", "main") or tag == "article" and not in_article:
         return False
     names = ASIDE_NAMES if in_article else ASIDE_NAMES | SITE_NAMES
     for name in (attributes.get("class", "") + " " + attributes.get("id", "")).lower().split():
-        words = regex.split(r"[-_]+", name)
-        if words[0] not in ("has", "no", "with", "is") and (words[0] in names or words[-1] in names):
+        words = [w for w in regex.split(r"[-_\d]+", name) if w]
+        if names.intersection(words) and names.union(PLACING_WORDS).issuperset(words):
             return True
     return False
 
@@ -211,11 +217,12 @@ def site_templates(pages: DataFrame, share: float, least_pages: int) -> DataFram
     return materialize(common.groupBy("host").agg(F.collect_list("digest").alias("template")))
 
 
-def extract_text(pages: DataFrame, share: float = 0.5, least_pages: int = 10) -> DataFrame:
+def extract_text(pages: DataFrame, share: float = 0.2, least_pages: int = 10) -> DataFrame:
     """``pages`` with ``text``, the main text of ``html``.
 
     ``pages`` has ``url`` and ``html``. A subtree on at least ``share`` of a host's
-    different pages, and on ``least_pages``, is template. Null urls share one nameless host. Null
+    different pages, and on ``least_pages``, is template; a much lower share would also
+    take short paragraphs that articles happen to have in common. Null urls share one nameless host. Null
     and empty pages have an empty text. A column named ``text`` is replaced.
     """
     hosted = pages.drop("text").withColumn("_host", url_host("url"))

@@ -57,8 +57,9 @@ def shard_documents(spark: SparkSession, folder: str, shards: int = 24) -> DataF
     """Shards of near-equal bytes in which documents of one language and source stand together."""
     docs = table(spark, folder, "documents").select(
         "doc_id", "lang", "source", F.octet_length("text").alias("bytes"), F.crc32("text").alias("text_crc32"))
-    dimensions = {c: kd_shards.text_position(c) for c in ("lang", "source")}
-    dealt = kd_shards.kd_shards(docs, dimensions, F.coalesce("bytes", F.lit(0)) + 8, shards, "doc_id")
+    ranked = kd_shards.with_rank(kd_shards.with_rank(docs, "lang", "lang_rank"), "source", "source_rank")
+    dimensions = {c: F.col(f"{c}_rank") for c in ("lang", "source")}
+    dealt = kd_shards.kd_shards(ranked, dimensions, F.coalesce("bytes", F.lit(0)) + 8, shards, "doc_id")
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"),
                         F.col("slot").cast("bigint"), F.lit(None).cast("int").alias("grown_shard"))
 

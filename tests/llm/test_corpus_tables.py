@@ -69,12 +69,30 @@ def test_mix_alternates_between_sources(spark):
 
 def test_shards_have_near_equal_bytes(spark):
     rows = spark.range(3000).select("id", F.when(F.col("id") % 3 > 0, "en").alias("lang"), (F.col("id") % 50 + 1).alias("bytes"))
-    got = kd_shards.kd_shards(rows, {"lang": kd_shards.text_position("lang")}, F.col("bytes"), 7, "id").toPandas()
+    got = kd_shards.kd_shards(kd_shards.with_rank(rows, "lang", "rank"), {"lang": F.col("rank")}, F.col("bytes"), 7, "id").toPandas()
     sizes = got.groupby("shard")["size"].sum()
     assert sorted(sizes.index) == list(range(7)) and sizes.max() - sizes.min() <= 200
     assert all(sorted(g) == list(range(len(g))) for _, g in got.groupby("shard")["slot"])
 
 
+def test_sources_that_begin_alike_get_a_shard_each(spark):
+    rows = spark.range(4000).select("id", F.concat(F.lit("https://site"), (F.col("id") % 4).cast("string")).alias("source"), F.lit(10).alias("bytes"))
+    ranked = kd_shards.with_rank(rows.unionByName(rows.filter("id < 3").withColumns({"source": F.lit(None), "bytes": F.lit(0)})), "source", "rank")
+    assert {(r["source"], r["rank"]) for r in ranked.select("source", "rank").distinct().collect()} == {
+        (None, None), *((f"https://site{i}", i + 1) for i in range(4))}
+    got = kd_shards.kd_shards(ranked, {"source": F.col("rank")}, F.col("bytes"), 4, "id").filter("source IS NOT NULL")
+    assert sorted(tuple(r) for r in got.select("source", "shard").distinct().collect()) == [(f"https://site{i}", i) for i in range(4)]
+    assert kd_shards.with_rank(rows.limit(0), "source", "rank").count() == 0
+
+
+def test_unmarked_menus_and_notices_leave_as_site_template(spark):
+    menus = ["<div><a>Home</a><a>Shop</a></div>", "<div><a>Start</a><a>Find</a></div>", "<div><a>All</a></div>"]
+    html = lambda i: f"{menus[i % 3]}<section><h1>Page {i}</h1><p>Text {i}.</p></section><div>We use cookies.</div><p>Imprint</p>"
+    rows = [(i, f"http://a.org/{i}", html(i)) for i in range(60)]
+    got = {r["page_id"]: r["text"] for r in pages.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: f"Page {i} Text {i}." for i in range(60)}
+
+
 def test_vectors_against_brute_force(spark):
     rng = np.random.default_rng(2)
     base = rng.standard_normal((40, 16))

@@ -56,6 +56,12 @@ def test_page_text_without_what_surrounds_it():
     assert pages.main_text(None) == pages.main_text("") == ""
 
 
+def test_class_names_only_count_if_they_say_nothing_else():
+    kept = "".join(f"<section class='{name}'>{i}</section>" for i, name in enumerate(("social-history", "menu-prices", "has-sidebar", "footer_notes_on_feet")))
+    gone = "".join(f"<div class='{name}'>x</div>" for name in ("ad-slot-3", "user-comments", "cookie-notice", "share_buttons", "ad300x250", "related"))
+    assert pages.main_text(f"<article>{kept}{gone}</article>") == "0 1 2 3"
+
+
 def test_what_wraps_the_article_is_not_aside():
     article = "<article><h1>Tom</h1><p>One <math><mi>x</mi><mo>=</mo><mn>2</mn></math> two.</p><div class=comments>nice!</div></article>"
     around = f"<nav>a long menu of many words</nav>{article}<footer>foot</footer>"
