@@ -47,9 +47,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every text of the mix."""
-    encoded = bpe.encode_texts(docs.select("doc_id", "source", "text"), default_vocabulary())
-    return encoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"))
+    """Token ids of every text of the mix, and whether they decode to that text."""
+    vocabulary = default_vocabulary()
+    decoded = bpe.decode_ids(bpe.encode_texts(docs.select("doc_id", "source", "text"), vocabulary), vocabulary)
+    return decoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"),
+                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("intact"))
 
 
 STAGES = [
