@@ -2,7 +2,8 @@
 
 from decimal import Decimal as D
 
-from builders import header, line, write_extract
+import pytest
+from builders import BASE, header, line, write_extract
 from ledgerflow.plans import jobs
 
 
@@ -97,3 +98,27 @@ def test_transfers_collapse_twins(spark, scratch):
     null_item = [r for r in per_line if r["item_code"] is None][0]
     assert null_item["item_bucket"] == "Others"
     assert {r["to_warehouse"] for r in per_line} == {"W1"}
+
+
+@pytest.mark.parametrize("build", [jobs.silver_sales, jobs.silver_purchases, jobs.silver_transfers])
+def test_lines_of_a_frequent_item_are_split_over_tasks(spark, scratch, capsys, build):
+    kinds = ("invoice", "ap_invoice", "transfer")
+    items = [dict(BASE["item_master"][0], item_code=f"I{n}") for n in range(1, 41)]
+    root = write_extract(
+        spark, scratch, [header(k, e) for k in kinds for e in range(1, 101)],
+        [line(k, e, n, item_code="I1" if n < 16 else f"I{(e * 4 + n) % 40 + 1}", description=f"{e} {n}")
+         for k in kinds for e in range(1, 101) for n in range(20)], item_master=items)
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+             "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        df = build(spark, root)
+        assert len(df.collect()) == 2000
+        df.explain()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
