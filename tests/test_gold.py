@@ -3,8 +3,10 @@
 from decimal import Decimal as D
 
 import pytest
+from builders import header, line, write_extract
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import current
 from ledgerflow.plans import jobs
 from ledgerflow.plans.warehouse import Warehouse
 
@@ -88,3 +90,18 @@ def test_sketches_within_bounds(spark, data_dir, wh):
     got = {r["item_code"]: r["share"] for r in jobs.frequent_items(spark, root).collect()}
     assert all(c in got for c, s in shares.items() if s >= 0.02)
     assert all(shares[c] >= 0.01 and abs(got[c] - shares[c]) <= 0.005 for c in got)
+
+
+def test_documents_that_one_transform_reads_are_not_written(spark, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(current, "materialize", lambda df: written.append(df.columns) or df)
+    root = write_extract(spark, scratch, [header("invoice", 1)], [line("invoice", 1, 0)])
+    assert jobs.inventory_flow(spark, root).count() == 1
+    assert written and not [columns for columns in written if "doc_entry" in columns]
+
+
+def test_current_lines_are_shuffled_once_for_their_documents(spark, scratch, capsys):
+    root = write_extract(spark, scratch, [], [line("invoice", 1, 0), line("invoice", 1, 1)])
+    lines = current.current_lines(Warehouse(spark, root).staged("doc_lines"))
+    lines.groupBy("doc_kind", "doc_entry").count().explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
