@@ -46,6 +46,17 @@ def test_segments_hold_similar_customers(spark):
     assert customers.customer_segments(lines.filter("false")).count() == 0
 
 
+def test_reused_lines_have_only_what_facts_and_calendar_read(spark, scratch):
+    hs = [header("invoice", 1), header("ap_invoice", 2), header("transfer", 3, from_warehouse="W1")]
+    folder = write_extract(spark, f"{scratch}/src", hs, [line(h["doc_kind"], h["doc_entry"], 0, from_warehouse="W2") for h in hs])
+    kept, whole = Warehouse(spark, folder, reuse=True), Warehouse(spark, folder)
+    for lines in ("sales_lines", "purchase_lines", "transfer_lines"):
+        assert "description" not in getattr(kept, lines).columns and "description" in getattr(whole, lines).columns
+    for table in ("fact_sales", "fact_purchases", "fact_transfers", "dim_date"):
+        rows = bag(getattr(kept, table).collect())
+        assert rows and rows == bag(getattr(whole, table).collect())
+
+
 def test_refresh_replaces_changed_months_only(spark, scratch):
     february = dt.date(2024, 2, 9)
     hs = [header("invoice", 1), header("invoice", 2, doc_date=february), header("invoice", 3, 2, doc_date=None)]
