@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.upsert import SEQ
 from ledgerflow.plans.warehouse import Warehouse
-from ledgerflow.sinks.checkpoints import materialize
 from ledgerflow.sinks.control import Control
 from ledgerflow.sinks.store import TableStore
 
@@ -42,8 +41,14 @@ def stored_fact(store: TableStore, fact: str, like: DataFrame) -> DataFrame:
 
 
 def changed_months(old: DataFrame, new: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Rows added, removed and changed per ``month_start``; months without differences give none."""
-    row = F.struct(*[c for c in new.columns if c not in (*keys, "month_start")])
+    """Rows added, removed and changed per ``month_start``; months without differences give none.
+
+    Rows are compared by two hashes, so only these are shuffled. Hashes skip nulls, so
+    they also take in which values are null.
+    """
+    values = [c for c in new.columns if c not in (*keys, "month_start")]
+    hashed = [*values, *[F.isnull(c) for c in values]]
+    row = F.struct(F.xxhash64(*hashed).alias("a"), F.hash(*hashed).alias("b"))
     sides = old.select(*keys, "month_start", row.alias("row"), F.lit(False).alias("is_new")).unionByName(
         new.select(*keys, "month_start", row.alias("row"), F.lit(True).alias("is_new")))
     pairs = sides.groupBy(*keys, "month_start").agg(
@@ -70,7 +75,7 @@ def refresh_changed_months(spark: SparkSession, source_root: str, store_root: st
         if last is None or (applied.get(name) or 0) >= last:
             continue
         try:
-            new = materialize(getattr(w, fact))
+            new = getattr(w, fact)  # a projection of lines that are stored already
             changes = changed_months(stored_fact(store, fact, new), new, keys).collect()
             entries = _write_months(store, fact, new, [r["month_start"] for r in changes])
         except Exception as exc:

@@ -57,6 +57,15 @@ def test_reused_lines_have_only_what_facts_and_calendar_read(spark, scratch):
         assert rows and rows == bag(getattr(whole, table).collect())
 
 
+def test_changed_months_compare_hashes_but_see_a_value_change_its_column(spark):
+    schema = "id int, month_start date, a string, b string"
+    old = spark.createDataFrame([(1, JANUARY, "x", None), (2, JANUARY, "y", None), (3, JANUARY, None, None)], schema)
+    new = spark.createDataFrame([(1, JANUARY, None, "x"), (2, JANUARY, "y", None), (4, FEBRUARY, None, None)], schema)
+    changes = fact_months.changed_months(old, new, ("id",))
+    assert bag(changes.collect()) == bag([(JANUARY, 0, 1, 1), (FEBRUARY, 1, 0, 0)])
+    assert "xxhash64" in changes._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_refresh_replaces_changed_months_only(spark, scratch):
     february = dt.date(2024, 2, 9)
     hs = [header("invoice", 1), header("invoice", 2, doc_date=february), header("invoice", 3, 2, doc_date=None)]
