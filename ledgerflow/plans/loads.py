@@ -4,8 +4,8 @@ The nightly load stages each feed and merges every extraction run not yet
 applied into the 24 bronze tables, in registry order. All pending runs of a
 table are merged together into the parts of the table that they touch
 (``plans.merging``); the new table version, with the runs it took in, is
-committed atomically. The run log gets one row per run with the rows that it
-inserted or changed.
+committed atomically. A few tables are built side by side, but committed in
+order. The run log gets one row per run with the rows that it inserted or changed.
 
 The applied runs are known one by one from the committed versions, so a run
 that lands after newer ones is merged like any other, and a load that stops
@@ -18,8 +18,11 @@ propagates.
 from __future__ import annotations
 
 import datetime as dt
+from collections import deque
 from collections.abc import Callable, Collection
+from concurrent.futures import Future, ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +38,8 @@ from ledgerflow.sinks.control import Control
 from ledgerflow.sinks.store import TableStore
 from ledgerflow.sources.feeds import Feeds
 
+# tables whose new versions are built side by side, so that small jobs of one fill cores that another leaves idle
+TABLES_AT_ONCE = 4
 DOC_FEEDS = ("doc_headers", "doc_lines", "partners", "item_master")
 
 SUMMARY = T.StructType([
@@ -56,23 +61,32 @@ def landed_runs(feed: DataFrame, landed: str) -> dict[str | None, set[int]]:
     return {r["kind"]: set(r["runs"]) for r in found}
 
 
-def merge_table(store: TableStore, control: Control, spec: BronzeSpec, rows: DataFrame, pending: Collection[int] | None,
-                current: dict | None, now: dt.datetime, documents_per_part: int = merging.DOCUMENTS_PER_PART) -> None:
-    """Merge ``rows`` of the ``pending`` runs into one bronze table.
+def build_version(store: TableStore, spec: BronzeSpec, rows: DataFrame, pending: Collection[int] | None, current: dict | None,
+                  now: dt.datetime, documents_per_part: int = merging.DOCUMENTS_PER_PART) -> tuple[dict | None, str | None]:
+    """Merge ``rows`` of the ``pending`` runs into a new version of one bronze table, without making it current.
 
     ``current`` is the table's version so far. Lookups arrive whole, not in runs; their
-    ``pending`` is None. Any failure is logged as a failed run with 0 rows and an error
-    row, then raised; the table and its mark only change by the final commit, so a
-    failure before it leaves both as they were.
+    ``pending`` is None. Returns the version's manifest entry, if anything changed, and
+    the message about a run that the merge must refuse.
     """
-    start, name, refused = dt.datetime.now(), f"bronze.{spec.name}", None
+    if pending is None:
+        return _replaced_lookup(store, spec, rows, current, now), None
+    if pending:
+        return _merged_runs(store, spec, rows.filter(F.col(SEQ).isin(*pending)), current, now, documents_per_part)
+    empty = {"table_name": f"bronze.{spec.name}", "row_count": 0, "parts": {}, "data_mark": None if spec.is_header else now}
+    return None if current else empty, None
+
+
+def commit_version(store: TableStore, control: Control, spec: BronzeSpec, built: Future, now: dt.datetime) -> None:
+    """Make a version current once it is ``built``.
+
+    Any failure is logged as a failed run with 0 rows and an error row, then raised; the
+    table and its mark only change by the commit, so a failure before it leaves both as
+    they were.
+    """
+    start, name = dt.datetime.now(), f"bronze.{spec.name}"
     try:
-        if pending is None:
-            entry = _replaced_lookup(store, spec, rows, current, now)
-        elif pending:
-            entry, refused = _merged_runs(store, spec, rows.filter(F.col(SEQ).isin(*pending)), current, now, documents_per_part)
-        else:
-            entry = None if current else {"table_name": name, "row_count": 0, "parts": {}, "data_mark": None if spec.is_header else now}
+        entry, refused = built.result()
         if entry:
             store.commit([entry], now)
         if refused:
@@ -158,13 +172,23 @@ def nightly_bronze_load(spark: SparkSession, source_root: str, store_root: str,
         pending |= {spec.name: runs.get(spec.kind, set()) - applied.get(f"bronze.{spec.name}", set()) for spec in specs if spec.feed == feed}
         new = set().union(*(pending[spec.name] for spec in specs if spec.feed == feed))
         staged[feed] = stage_runs(control, feeds[feed].filter(F.col(SEQ).isin(*new) if new else F.lit(False)), feed)
+
+    def build(spec: BronzeSpec) -> tuple[dict | None, str | None]:
+        return build_version(store, spec, bronze_rows(feeds, spec, staged.get(spec.feed)), pending[spec.name],
+                             versions.get(f"bronze.{spec.name}"), now, documents_per_part)
+
+    # a load that may stop after any table builds none in advance
+    at_once = TABLES_AT_ONCE if stop_after is None else 1
+    pool, building = ThreadPoolExecutor(at_once), deque()
     try:
-        for spec in specs:
-            merge_table(store, control, spec, bronze_rows(feeds, spec, staged.get(spec.feed)), pending[spec.name],
-                        versions.get(f"bronze.{spec.name}"), now, documents_per_part)
+        for i, spec in enumerate(specs):
+            while len(building) < at_once and i + len(building) < len(specs):
+                building.append(pool.submit(inheritable_thread_target(build), specs[i + len(building)]))
+            commit_version(store, control, spec, building.popleft(), now)
             if stop_after is not None and stop_after(spec.name):
                 break
     finally:
+        pool.shutdown(cancel_futures=True)
         record_commits(control, store.versions())
     return bronze_summary(spark, store)
 

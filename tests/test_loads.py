@@ -1,6 +1,7 @@
 """Nightly load, resume, refusal and the streams, on a tiny made-up extract."""
 
 import datetime as dt
+import threading
 from decimal import Decimal as D
 from pathlib import Path
 
@@ -63,6 +64,21 @@ def test_load_equals_merges_and_resumes(spark, scratch):
     assert _bronze(spark, TableStore(spark, part)) == _bronze(spark, store)
 
 
+def test_tables_are_built_side_by_side_and_committed_in_order(spark, scratch, monkeypatch):
+    both, build = threading.Barrier(2), loads.build_version
+
+    def when_two_are_built(*args):
+        both.wait(60)
+        return build(*args)
+
+    monkeypatch.setattr(loads, "build_version", when_two_are_built)
+    folder, root = write_extract(spark, f"{scratch}/src", *_history()), f"{scratch}/w"
+    loads.nightly_bronze_load(spark, folder, root, tables=["invoices", "invoice_lines"])
+    committed = TableStore(spark, root).versions()
+    assert committed["bronze.invoices"]["committed_at"] < committed["bronze.invoice_lines"]["committed_at"]
+    assert committed["bronze.invoice_lines"]["row_count"] == 2
+
+
 def test_refused_run_stops_and_changes_nothing(spark, scratch):
     hs, ls = _history()
     ls.append(line("invoice", 1, 1, 3, quantity=D("1")))  # made-up conflicting copy
