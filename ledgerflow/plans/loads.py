@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from ledgerflow.operators.current import CODE_LISTS, Current, bronze_rows, one_batch
 from ledgerflow.operators.staging import REASON, accepted_rows, rejected_records, with_reject_reason
-from ledgerflow.operators.upsert import SEQ, MergeRefused, upsert
+from ledgerflow.operators.upsert import REFUSED, SEQ, MergeRefused, upsert
 from ledgerflow.plans import merging
 from ledgerflow.plans.warehouse import Warehouse
 from ledgerflow.schemas import ALL_HEADER_COLUMNS, ALL_LINE_COLUMNS, BRONZE, FEED_SCHEMAS, BronzeSpec
@@ -100,13 +100,13 @@ def commit_version(store: TableStore, control: Control, spec: BronzeSpec, built:
 def _merged_runs(store: TableStore, spec: BronzeSpec, rows: DataFrame, current: dict | None, now: dt.datetime,
                  documents_per_part: int) -> tuple[dict | None, str | None]:
     """The version with all runs before the first that a merge must refuse, and the message about that one."""
-    rule = merging.MergeRule(spec.keys, spec.policy, spec.version, documents_per_part)
-    received = merging.receive(rows, rule)
-    usable = received if received.refused is None else merging.before_refused(received)
-    entry = merging.merge_delivery(store, f"bronze.{spec.name}", usable, rule, spec.columns, current) if usable.runs else None
+    rule, name = merging.MergeRule(spec.keys, spec.policy, spec.version, documents_per_part), f"bronze.{spec.name}"
+    entry, refused = merging.merge_runs(store, name, rows, rule, spec.columns, current)
+    if refused is not None:
+        entry, _ = merging.merge_runs(store, name, rows.filter(F.col(SEQ) < refused), rule, spec.columns, current)
     if entry and not spec.is_header:
         entry["data_mark"] = now
-    return entry, received.message if received.refused is not None else None
+    return entry, f"{REFUSED}{refused}" if refused is not None else None
 
 
 def _replaced_lookup(store: TableStore, spec: BronzeSpec, rows: DataFrame, current: dict | None, now: dt.datetime) -> dict:

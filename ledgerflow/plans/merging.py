@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.expressions import q
-from ledgerflow.operators.upsert import REFUSED, SEQ, merge_arrivals, one_row_per_run, run_effects, with_arrivals
-from ledgerflow.sinks.checkpoints import materialize
+from ledgerflow.operators.upsert import REFUSED, SEQ, merge_arrivals, one_row_per_run, raise_where, run_effects, with_arrivals
 from ledgerflow.sinks.store import PART, TableStore
 
 DOCUMENTS_PER_PART, MASTER_PARTS = 1_000_000, 32
@@ -39,44 +38,34 @@ class MergeRule:
         return f"pmod(xxhash64({', '.join(map(q, self.keys))}), {MASTER_PARTS})"
 
 
-@dataclass(frozen=True)
-class Delivery:
-    """Rows of some runs, one per key and run, with the parts they touch and the first run that a merge must refuse."""
-
-    rows: DataFrame
-    runs: tuple[int, ...]
-    parts: tuple[str, ...]
-    refused: int | None
-
-    @property
-    def message(self) -> str:
-        return f"{REFUSED}{self.refused}"
-
-
-def receive(rows: DataFrame, rule: MergeRule) -> Delivery:
-    """Collapse copies and look for keys that are null or ambiguous within a run."""
-    kept = materialize(one_row_per_run(rows, rule.keys).withColumn(PART, F.expr(rule.part).cast("string")))
-    runs, parts, refused = kept.agg(
-        F.collect_set(SEQ), F.collect_set(PART), F.min(F.when(F.col("_refused"), F.col(SEQ)))).first()
-    return Delivery(kept.drop("_refused"), tuple(sorted(runs)), tuple(parts), refused)
-
-
-def before_refused(delivery: Delivery) -> Delivery:
-    """The runs before the refused one."""
-    runs = tuple(r for r in delivery.runs if r < delivery.refused)
-    return Delivery(delivery.rows.filter(F.col(SEQ) < delivery.refused), runs, delivery.parts, None)
-
+def merge_runs(store: TableStore, name: str, rows: DataFrame, rule: MergeRule, columns: Sequence[str],
+               current: dict | None) -> tuple[dict | None, int | None]:
+    """Merge delivered ``rows`` of some runs into table ``name``, writing the touched parts anew.
 
-def merge_delivery(store: TableStore, name: str, delivery: Delivery, rule: MergeRule, columns: Sequence[str],
-                   current: dict | None) -> dict:
-    """Write the touched parts of table ``name`` anew and return the manifest entry that makes them current.
+    ``current`` is the table's version so far (see ``TableStore.versions``). Returns the manifest
+    entry that makes the new parts current, and the first run that a merge must refuse. If there
+    is one, or no rows were delivered, there is no entry.
 
-    ``current`` is the table's version so far (see ``TableStore.versions``).
+    Rows are shuffled by key once: copies within a run collapse and runs merge in the same
+    pass that checks them. Only keys and versions are read again, to count what each run did.
     """
-    incoming = with_arrivals(delivery.rows.select(*columns), rule.keys, rule.policy)
-    stored = store.read_version(current, incoming.schema, delivery.parts)
-    merged = merge_arrivals(stored.unionByName(incoming), rule.keys, rule.policy, rule.version)
-    entry = store.write_parts(name, merged.withColumn(PART, F.expr(rule.part).cast("string")), rule.version, current)
-    effects = run_effects(stored, incoming, rule.keys, rule.policy, rule.version).collect()
+    delivered = rows.select(*columns)
+    touched = delivered.agg(F.collect_set(F.expr(rule.part).cast("string"))).first()[0] if current else []
+    per_run = one_row_per_run(delivered, rule.keys)
+    checked = raise_where(per_run, "_refused", f"concat('{REFUSED}', CAST({SEQ} AS STRING))")
+    incoming = with_arrivals(checked.drop("_refused"), rule.keys, rule.policy)
+    stored = store.read_version(current, incoming.schema, touched) if any(part in current["parts"] for part in touched) else None
+    merged = merge_arrivals(incoming if stored is None else stored.unionByName(incoming), rule.keys, rule.policy, rule.version)
+    try:
+        entry = store.write_parts(name, merged.withColumn(PART, F.expr(rule.part).cast("string")), rule.version, current)
+    except Exception:
+        refused = per_run.filter("_refused").agg(F.min(SEQ)).first()[0]
+        if refused is None:
+            raise
+        return None, refused
+    seen = delivered.select(*rule.keys, SEQ, *([rule.version] if rule.version else [])).repartition(*rule.keys).distinct()
+    effects = run_effects(stored, with_arrivals(seen, rule.keys, rule.policy), rule.keys, rule.policy, rule.version).collect()
+    if not effects:
+        return None, None
     return entry | {"run_counts": {r[SEQ]: (r["inserted"], r["changed"], r["ignored"]) for r in effects},
-                    "max_batch_id": max(delivery.runs)}
+                    "max_batch_id": max(r[SEQ] for r in effects)}, None

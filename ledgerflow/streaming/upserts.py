@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 
 from ledgerflow.operators.current import header_policy
 from ledgerflow.operators.staging import stage
-from ledgerflow.operators.upsert import MergeRefused
-from ledgerflow.plans.merging import MergeRule, merge_delivery, receive
+from ledgerflow.operators.upsert import REFUSED, MergeRefused
+from ledgerflow.plans.merging import MergeRule, merge_runs
 from ledgerflow.schemas import ALL_HEADER_COLUMNS, ALL_LINE_COLUMNS, FEED_SCHEMAS, OVERWRITE
 from ledgerflow.sinks.control import Control
 from ledgerflow.sinks.store import TableStore
@@ -43,11 +43,10 @@ def _stream_upsert(spark: SparkSession, source: str, feed: str, store_root: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         start = dt.datetime.now()
         try:
-            delivery = receive(stage(batch, feed).select(*columns), rule)
-            if delivery.refused is not None:
-                # nothing is written yet, so the stream stays at this micro-batch
-                raise MergeRefused(delivery.message)
-            entry = merge_delivery(store, table, delivery, rule, columns, store.versions().get(table)) if delivery.runs else None
+            entry, refused = merge_runs(store, table, stage(batch, feed), rule, columns, store.versions().get(table))
+            if refused is not None:
+                # nothing is committed yet, so the stream stays at this micro-batch
+                raise MergeRefused(f"{REFUSED}{refused}")
         except Exception as exc:
             control.log_runs(f"stream_{table}", table, start, dt.datetime.now(), row_count=0, status="failed", error=str(exc))
             control.log_error(feed, table, str(exc))

@@ -4,6 +4,7 @@ import datetime as dt
 import threading
 from decimal import Decimal as D
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -12,7 +13,8 @@ from conftest import bag
 from ledgerflow.operators.current import current_documents, current_lines
 from ledgerflow.operators.staging import stage
 from ledgerflow.plans import extracts, jobs, loads
-from ledgerflow.schemas import FEED_SCHEMAS
+from ledgerflow.schemas import BRONZE, FEED_SCHEMAS
+from ledgerflow.sinks.checkpoints import ensure_checkpoint_dir
 from ledgerflow.sinks.control import Control
 from ledgerflow.sinks.store import TableStore, _described
 from ledgerflow.sources.feeds import Feeds
@@ -297,3 +299,13 @@ def test_streams_take_runs_in_any_order(spark, scratch):
                                   FEED_SCHEMAS["doc_headers"]).coalesce(1).write.parquet(f"{source}/run{b}")
             got = upserts.stream_document_upserts(spark, f"{source}/run*", root)
         assert bag(got.collect()) == bag(want.select(*got.columns).collect())
+
+
+def test_merged_rows_are_stored_in_their_table_only(spark, scratch):
+    feeds = Feeds(spark, write_extract(spark, f"{scratch}/src", *_history()))
+    rows = stage(feeds.doc_lines, "doc_lines").filter("doc_kind = 'invoice'")
+    kept = Path(urlparse(ensure_checkpoint_dir(spark)).path)
+    before = set(kept.iterdir())
+    entry, refused = loads.build_version(TableStore(spark, f"{scratch}/w"), BRONZE["invoice_lines"], rows, {1, 2, 3}, None, V)
+    assert refused is None and entry["row_count"] == 2 and entry["run_counts"] == {1: (1, 0, 0), 2: (0, 1, 0), 3: (1, 0, 0)}
+    assert set(kept.iterdir()) == before
