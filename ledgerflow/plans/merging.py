@@ -19,6 +19,7 @@ from ledgerflow.operators.upsert import REFUSED, SEQ, merge_arrivals, one_row_pe
 from ledgerflow.sinks.store import PART, TableStore
 
 DOCUMENTS_PER_PART, MASTER_PARTS = 1_000_000, 32
+SLICE, SLICES_PER_PART = "_slice", 32
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,17 @@ class MergeRule:
             return f"doc_entry DIV {self.documents_per_part}"
         return f"pmod(xxhash64({', '.join(map(q, self.keys))}), {MASTER_PARTS})"
 
+    @property
+    def together(self) -> tuple[str, ...]:
+        """The columns whose rows one task merges and writes: a slice of a part, of one document kind."""
+        return (PART, SLICE, *(k for k in self.keys if k == "doc_kind"))
+
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their part, and their slice of it: neighbouring documents, small enough for one task."""
+        documents = max(1, self.documents_per_part // SLICES_PER_PART)
+        piece = f"doc_entry DIV {documents}" if "doc_entry" in self.keys else "0"
+        return rows.selectExpr("*", f"CAST({self.part} AS STRING) AS {PART}", f"CAST({piece} AS BIGINT) AS {SLICE}")
+
 
 def merge_runs(store: TableStore, name: str, rows: DataFrame, rule: MergeRule, columns: Sequence[str],
                current: dict | None) -> tuple[dict | None, int | None]:
@@ -46,18 +58,21 @@ def merge_runs(store: TableStore, name: str, rows: DataFrame, rule: MergeRule, c
     entry that makes the new parts current, and the first run that a merge must refuse. If there
     is one, or no rows were delivered, there is no entry.
 
-    Rows are shuffled by key once: copies within a run collapse and runs merge in the same
-    pass that checks them. Only keys and versions are read again, to count what each run did.
+    Rows are shuffled once, by slices of parts: copies within a run collapse, runs merge and
+    parts are written in the same pass that checks them. Only keys and versions are read
+    again, to count what each run did.
     """
+    keys = (PART, SLICE, *rule.keys)
     delivered = rows.select(*columns)
     touched = delivered.agg(F.collect_set(F.expr(rule.part).cast("string"))).first()[0] if current else []
-    per_run = one_row_per_run(delivered, rule.keys)
+    per_run = one_row_per_run(rule.placed(delivered), keys, together=rule.together)
     checked = raise_where(per_run, "_refused", f"concat('{REFUSED}', CAST({SEQ} AS STRING))")
-    incoming = with_arrivals(checked.drop("_refused"), rule.keys, rule.policy)
-    stored = store.read_version(current, incoming.schema, touched) if any(part in current["parts"] for part in touched) else None
-    merged = merge_arrivals(incoming if stored is None else stored.unionByName(incoming), rule.keys, rule.policy, rule.version)
+    incoming = with_arrivals(checked.drop("_refused"), keys, rule.policy)
+    schema = incoming.drop(PART, SLICE).schema
+    stored = store.read_version(current, schema, touched) if any(part in current["parts"] for part in touched) else None
+    arrived = incoming if stored is None else rule.placed(stored).repartition(*rule.together).unionByName(incoming)
     try:
-        entry = store.write_parts(name, merged.withColumn(PART, F.expr(rule.part).cast("string")), rule.version, current)
+        entry = store.write_parts(name, merge_arrivals(arrived, keys, rule.policy, rule.version).drop(SLICE), rule.version, current)
     except Exception:
         refused = per_run.filter("_refused").agg(F.min(SEQ)).first()[0]
         if refused is None:

@@ -121,9 +121,10 @@ class TableStore:
     def write_parts(self, name: str, df: DataFrame, version: str | None, current: dict | None) -> dict:
         """Write the parts of ``name`` that ``df`` holds, by its column ``part``, beside the others of its ``current`` version.
 
+        Every task writes a file for each part that it holds rows of, so these should lie together.
         Returns the manifest entry of the table with both, its rows, and its greatest ``version``.
         """
-        path = self.write_version(name, df.hint("rebalance", PART), [PART])
+        path = self.write_version(name, df, [PART])
         mark = F.max(version) if version else F.lit(None)
         # the schema keeps part names as they are; else "007" would read as a number
         written = self.spark.read.schema(df.schema).parquet(path).groupBy(PART).agg(F.count("*"), mark.cast("timestamp_ntz")).collect()

@@ -12,7 +12,7 @@ from builders import T0, header, line, write_extract
 from conftest import bag
 from ledgerflow.operators.current import current_documents, current_lines
 from ledgerflow.operators.staging import stage
-from ledgerflow.plans import extracts, jobs, loads
+from ledgerflow.plans import extracts, jobs, loads, merging
 from ledgerflow.schemas import BRONZE, FEED_SCHEMAS
 from ledgerflow.sinks.checkpoints import ensure_checkpoint_dir
 from ledgerflow.sinks.control import Control
@@ -255,6 +255,17 @@ def test_a_run_rewrites_only_the_parts_it_touches(spark, scratch):
     assert bag(store.read("bronze.invoices").collect()) == bag(jobs.bronze_table(spark, folder, "invoices").collect())
 
 
+def test_merged_rows_are_shuffled_once_before_they_are_written(spark, scratch, capsys, monkeypatch):
+    plans, write = [], TableStore.write_version
+    monkeypatch.setattr(TableStore, "write_version", lambda store, name, df, by=(): plans.append(df) or write(store, name, df, by))
+    rows = spark.createDataFrame([line("invoice", e, 0, b) for e in (1, 99, 250) for b in (1, 2)], FEED_SCHEMAS["doc_lines"])
+    rule, columns = merging.MergeRule(("doc_entry", "line_num"), "overwrite", None, 100), BRONZE["invoice_lines"].columns
+    entry, refused = merging.merge_runs(TableStore(spark, scratch), "bronze.invoice_lines", rows, rule, columns, None)
+    assert refused is None and {p: v[1] for p, v in entry["parts"].items()} == {"0": 2, "2": 1}
+    plans[0].explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_a_lookup_with_an_ambiguous_code_is_refused(spark, scratch):
     codes = [dict(list_name="agents", code="A1", name="One"), dict(list_name="agents", code="A1 ", name="Two")]  # equal once trimmed
     folder, root = write_extract(spark, f"{scratch}/src", code_lists=codes), f"{scratch}/w"
